@@ -267,27 +267,28 @@ def _leaf_table(value: float, z: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def tree_shap(tables: dict, x: np.ndarray, chunk: int = 256) -> np.ndarray:
+def tree_shap(tables: dict, x: np.ndarray, chunk: int = 64) -> np.ndarray:
     """Shapley values (rows x features) of a NumPy feature matrix; NaN means missing."""
     n_rows = x.shape[0]
     n_feat = tables["slot_feature"].shape[1]
     out = np.zeros((n_rows, n_feat))
     width = tables["width"]
     n_leaves = tables["table"].shape[0]
-    leaf_idx = np.arange(n_leaves)
-    shifts = np.arange(width)
+    flat_table = tables["table"].reshape(n_leaves * 2**width, width)
+    leaf_base = (np.arange(n_leaves) * 2**width)[None, :]
+    all_bits = 2**width - 1
+    slot_bit = (1 << tables["path_slot"]) * tables["path_valid"]  # (L, depth)
     for start in range(0, n_rows, chunk):
         xs = x[start : start + chunk]
         with np.errstate(invalid="ignore"):
             goes_left = xs[:, tables["inner_feat"]] <= tables["inner_thr"]  # (c, inner)
-        follows = goes_left[:, tables["path_node"]] == tables["path_left"]  # (c, L, depth)
-        follows |= ~tables["path_valid"]
-        o = np.ones((xs.shape[0], n_leaves, width), dtype=bool)
+        # A path feature's bit is cleared when the row leaves the path at any of its nodes.
+        failed = np.zeros((xs.shape[0], n_leaves), dtype=np.int64)
         for p in range(tables["path_node"].shape[1]):
-            slot = tables["path_slot"][:, p]
-            o[:, leaf_idx, slot] &= follows[:, :, p]
-        pattern = (o.astype(np.int64) << shifts).sum(axis=2)  # (c, L)
-        contrib = tables["table"][leaf_idx[None, :], pattern]  # (c, L, width)
+            off_path = goes_left[:, tables["path_node"][:, p]] != tables["path_left"][:, p]
+            failed |= off_path * slot_bit[:, p]
+        pattern = all_bits & ~failed  # (c, L)
+        contrib = flat_table[leaf_base + pattern]  # (c, L, width)
         out[start : start + chunk] = contrib.reshape(xs.shape[0], -1) @ tables["slot_feature"]
     return out
 

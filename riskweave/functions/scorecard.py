@@ -35,6 +35,8 @@ def _scorecard(base: float, factors: Sequence[Sequence[Rule]]) -> Column:
     total = F.lit(float(base))
     for rules in factors:
         total = total + _first_match(rules)
+    # Only accepted applications are scored and their answers are never null,
+    # so the clamp (which skips nulls) always sees a number here.
     return F.least(F.greatest(total, F.lit(PROBABILITY_FLOOR)), F.lit(PROBABILITY_CEILING))
 
 
@@ -94,9 +96,13 @@ def msme_risk(
 
 
 def credit_score(probability: Column) -> Column:
-    """850 - 550 * p, truncated to an integer and clamped to 300..850."""
+    """850 - 550 * p, truncated to an integer and clamped to 300..850; null for a null p.
+
+    (least/greatest skip nulls, so the clamp alone would turn a missing
+    probability into 300.)
+    """
     raw = F.floor(F.lit(850.0) - probability * F.lit(550.0))
-    return F.least(F.greatest(raw, F.lit(300)), F.lit(850)).cast("int")
+    return F.when(probability.isNotNull(), F.least(F.greatest(raw, F.lit(300)), F.lit(850)).cast("int"))
 
 
 # Reported bands with their colour markers, from the highest score down.

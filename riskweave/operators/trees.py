@@ -63,7 +63,13 @@ class TreeEnsemble:
 
     @classmethod
     def from_node_table(cls, nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> "TreeEnsemble":
-        """Read a node table (tree, node, feature, threshold, left_child, right_child, leaf_value, cover)."""
+        """Read a node table (tree, node, feature, threshold, left_child, right_child, leaf_value, cover).
+
+        The table is read structurally: a node with a child link is an inner
+        node. An inner node without a feature treats the row's value as
+        missing (the row goes right); a missing, dangling or repeated child
+        link becomes a leaf worth 0; a leaf without a value is worth 0.
+        """
         n = nodes.count()
         if n > MAX_NODES:
             raise ValueError(f"node table has {n} rows; at most {MAX_NODES} are supported")
@@ -77,20 +83,23 @@ class TreeEnsemble:
                 float(r["cover"]),
             )
         unknown = {
-            nd.feature for t in by_tree.values() for nd in t.values() if nd.feature is not None
+            nd.feature for t in by_tree.values() for nd in t.values()
+            if nd.feature is not None and (nd.left is not None or nd.right is not None)
         } - set(features)
         if unknown:
             raise ValueError(f"trees split on unknown features: {sorted(unknown)}")
-        return cls([by_tree[t] for t in sorted(by_tree)], tuple(features))
+        return cls([_clean_tree(by_tree[t]) for t in sorted(by_tree)], tuple(features))
 
     # ---- margin as a Spark expression ------------------------------------------------
 
     def _tree_expr(self, tree: dict[int, Node], node_id: int, cols: dict[str, Column], depth=0) -> Column:
         nd = tree[node_id]
-        if nd.feature is None:
+        if _is_leaf(nd):
             return F.lit(float(nd.value))
         left = self._tree_expr(tree, nd.left, cols, depth + 1)
         right = self._tree_expr(tree, nd.right, cols, depth + 1)
+        if nd.feature is None or nd.threshold is None:
+            return right
         # A null comparison (missing value) is not true, so it takes the right branch,
         # and NaN compares greater than every number in Spark, so it does too.
         return F.when(cols[nd.feature] <= F.lit(float(nd.threshold)), left).otherwise(right)
@@ -105,7 +114,7 @@ class TreeEnsemble:
 
     def node_arrays(self) -> dict:
         """Dense (trees x max nodes) arrays of split feature, threshold, children and leaf value."""
-        width = max(max(t) for t in self.trees) + 1
+        width = max(max(t) for t in self.trees) + 1 if self.trees else 1
         n = len(self.trees)
         feat_index = {f: i for i, f in enumerate(self.features)}
         feat = np.zeros((n, width), dtype=np.int64)
@@ -117,12 +126,15 @@ class TreeEnsemble:
         depth = 0
         for t, tree in enumerate(self.trees):
             for nid, nd in tree.items():
-                if nd.feature is None:
+                if _is_leaf(nd):
                     value[t, nid] = nd.value
                     left[t, nid] = right[t, nid] = nid
                 else:
                     leaf[t, nid] = False
-                    feat[t, nid], thr[t, nid] = feat_index[nd.feature], nd.threshold
+                    if nd.feature is None or nd.threshold is None:
+                        thr[t, nid] = np.nan  # no usable split: every row goes right
+                    else:
+                        feat[t, nid], thr[t, nid] = feat_index[nd.feature], nd.threshold
                     left[t, nid], right[t, nid] = nd.left, nd.right
             depth = max(depth, _depth(tree, 0))
         return {"feat": feat, "thr": thr, "left": left, "right": right, "value": value,
@@ -143,6 +155,22 @@ class TreeEnsemble:
 
         return _margin(*[cols[f].cast("double") for f in self.features])
 
+    def expected_value(self) -> float:
+        """The margin's expectation under the trees' cover weights (the Shapley base value)."""
+
+        def expect(tree, nid):
+            nd = tree[nid]
+            if _is_leaf(nd):
+                return nd.value
+            if nd.feature is None or nd.threshold is None:
+                return expect(tree, nd.right)
+            lc, rc = tree[nd.left].cover, tree[nd.right].cover
+            if lc + rc == 0:
+                return 0.5 * (expect(tree, nd.left) + expect(tree, nd.right))
+            return (lc * expect(tree, nd.left) + rc * expect(tree, nd.right)) / (lc + rc)
+
+        return float(sum(expect(t, 0) for t in self.trees))
+
     # ---- tables for TreeSHAP ---------------------------------------------------------
 
     def shap_tables(self) -> dict:
@@ -164,7 +192,7 @@ class TreeEnsemble:
         leaves = []  # (value, [(inner global idx, goes_left, slot)], slot features, z)
         for t, tree in enumerate(self.trees):
             for nid, nd in tree.items():
-                if nd.feature is not None:
+                if not _is_leaf(nd) and nd.feature is not None and nd.threshold is not None:
                     inner_id[(t, nid)] = len(inner_feat)
                     inner_feat.append(feat_index[nd.feature])
                     inner_thr.append(float(nd.threshold))
@@ -172,7 +200,12 @@ class TreeEnsemble:
             while stack:
                 nid, path = stack.pop()
                 nd = tree[nid]
-                if nd.feature is None:
+                if not _is_leaf(nd) and (nd.feature is None or nd.threshold is None):
+                    # No usable split: every row goes right whatever the coalition,
+                    # so the left subtree never counts and the node adds no step.
+                    stack.append((nd.right, path))
+                    continue
+                if _is_leaf(nd):
                     slots: dict[int, int] = {}
                     z: list[float] = []
                     steps = []
@@ -220,9 +253,43 @@ class TreeEnsemble:
         return self._shap_tables
 
 
+def _clean_tree(raw: dict[int, Node]) -> dict[int, Node]:
+    """The part of a tree reachable from node 0, with every inner node having two children."""
+    if 0 not in raw:
+        return {0: Node(None, None, None, None, 0.0, 1.0)}
+    out: dict[int, Node] = {}
+    next_id = max(raw) + 1
+    stack, queued = [0], {0}
+    while stack:
+        nid = stack.pop()
+        nd = raw[nid]
+        if nd.left is None and nd.right is None:
+            value = nd.value if nd.value is not None and not math.isnan(nd.value) else 0.0
+            out[nid] = Node(None, None, None, None, float(value), nd.cover)
+            continue
+        kids = []
+        for child, sibling in ((nd.left, nd.right), (nd.right, nd.left)):
+            if child is None or child not in raw or child in queued:
+                sib_cover = raw[sibling].cover if sibling in raw else 0.0
+                out[next_id] = Node(None, None, None, None, 0.0, max(nd.cover - sib_cover, 0.0))
+                kids.append(next_id)
+                next_id += 1
+            else:
+                kids.append(child)
+                stack.append(child)
+                queued.add(child)
+        threshold = nd.threshold if nd.feature is not None else None
+        out[nid] = Node(nd.feature, threshold, kids[0], kids[1], None, nd.cover)
+    return out
+
+
+def _is_leaf(nd: Node) -> bool:
+    return nd.left is None
+
+
 def _depth(tree: dict[int, Node], nid: int) -> int:
     nd = tree[nid]
-    if nd.feature is None:
+    if _is_leaf(nd):
         return 0
     return 1 + max(_depth(tree, nd.left), _depth(tree, nd.right))
 

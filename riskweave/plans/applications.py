@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from riskweave.functions.scorecard import verdict_text
 from riskweave.operators import applications as ops
 from riskweave.operators.validation import failed_fields, normalize_pan as pan_columns, with_validation
-from riskweave.session import job_dir
+from riskweave.session import source_dir
 from riskweave.sources import snapshots
 from riskweave.sources.tables import read_applications, table_path
 from riskweave.schema import APPLICATION_SCHEMA, DETAILS_TYPE
@@ -56,17 +56,18 @@ def ingest(spark: SparkSession, applications: DataFrame, out_dir: str) -> DataFr
     """
     validated = with_validation(applications)
     fields = [f.name for f in APPLICATION_SCHEMA.fields]
-    validated.where("accepted").select(*fields, "pan_clean").write.mode("overwrite").parquet(
-        f"{out_dir}/accepted"
+    accepted_path = snapshots.write_next(
+        spark, validated.where("accepted").select(*fields, "pan_clean"), f"{out_dir}/accepted"
     )
-    validated.where("NOT accepted").select(*fields, "pan_clean", "reject_reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/quarantine")
-    accepted = spark.read.parquet(f"{out_dir}/accepted").select(
+    quarantine_path = snapshots.write_next(
+        spark, validated.where("NOT accepted").select(*fields, "pan_clean", "reject_reason"),
+        f"{out_dir}/quarantine",
+    )
+    accepted = spark.read.parquet(accepted_path).select(
         "application_id", "submitted_at", "applicant_type", "pan_clean",
         F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reject_reason"),
     )
-    rejected = spark.read.parquet(f"{out_dir}/quarantine").select(
+    rejected = spark.read.parquet(quarantine_path).select(
         "application_id", "submitted_at", "applicant_type", "pan_clean",
         F.lit(False).alias("accepted"), "reject_reason",
     )
@@ -75,14 +76,13 @@ def ingest(spark: SparkSession, applications: DataFrame, out_dir: str) -> DataFr
 
 def ingest_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read, de-duplicate and validate the feed; write accepted and quarantine tables."""
-    return ingest(spark, load_feed(spark, data_dir), job_dir(spark, "ingest_applications"))
+    return ingest(spark, load_feed(spark, data_dir), source_dir(spark, "ingest_applications", data_dir))
 
 
 def evaluate_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation outcome and scorecard result of every application, as a table keyed by id."""
     evaluated = ops.evaluate(load_feed(spark, data_dir))
-    out = job_dir(spark, "evaluate_applicants")
-    evaluated.write.mode("overwrite").parquet(out)
+    out = snapshots.write_next(spark, evaluated, source_dir(spark, "evaluate_applicants", data_dir))
     return spark.read.parquet(out)
 
 
@@ -267,6 +267,6 @@ def write_credit_reports(
     """Merge the feed's latest report per name into the report store."""
     feed = load_feed(spark, data_dir)
     stamp = as_of or _as_of_default(feed)
-    store = store or job_dir(spark, "credit_reports")
+    store = store or source_dir(spark, "credit_reports", data_dir)
     merged = merge_reports(spark, store, latest_per_name(report_records(feed, stamp)))
     return merged.select(*REPORT_COLUMNS)

@@ -51,7 +51,7 @@ def prepare(spark: SparkSession, data_dir: str, *, out: str | None = None) -> Pr
     raw = load_training(spark, data_dir)
     prepared, caps = ops.prepare_training(raw)
     out = out or job_dir(spark, "prepared_training", fresh=True)
-    prepared.write.mode("overwrite").parquet(out)
+    prepared.write.parquet(out)
     table = spark.read.parquet(out)
     raw_labels, prep_labels = _label_counts(raw), _label_counts(table)
     result = Preparation(

@@ -10,7 +10,8 @@ from riskweave.operators import trees as tree_ops
 from riskweave.operators.borrowers import prepare_batch
 from riskweave.plans.borrowers import batch_inputs, prepare
 from riskweave.schema import MODEL_FEATURES
-from riskweave.session import job_dir
+from riskweave.session import job_dir, source_dir
+from riskweave.sources import snapshots
 from riskweave.sources.tables import read_model_trees, table_path
 
 
@@ -39,7 +40,7 @@ def ensemble_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "ensemble_predictions", fresh=True)
-    ensemble_predictions(spark, data_dir).write.mode("overwrite").parquet(out)
+    ensemble_predictions(spark, data_dir).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -92,16 +93,20 @@ def score(batch_rows: DataFrame, ensemble: tree_ops.TreeEnsemble) -> DataFrame:
 
 
 def write_scores(spark: SparkSession, scores: DataFrame, path: str) -> DataFrame:
-    """Write Id,Probability as CSV with a header line, replacing earlier output; read it back."""
-    scores.write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema("Id bigint, Probability double").option("header", True).csv(path)
+    """Write Id,Probability as CSV with a header line and read it back.
+
+    Each run writes the next snapshot below ``path``; readers take the latest,
+    so a rerun replaces the previous output rather than adding to it.
+    """
+    target = snapshots.write_next(spark, scores, path, fmt="csv", header=True)
+    return spark.read.schema("Id bigint, Probability double").option("header", True).csv(target)
 
 
 def _score_batch(spark: SparkSession, data_dir: str, derive_last: bool, name: str) -> DataFrame:
     inputs = batch_inputs(spark, data_dir)
     rows = prepare_batch(inputs.batch, inputs.caps, inputs.income_fill, derive_last=derive_last)
     scores = score(rows, load_ensemble(spark, data_dir))
-    return write_scores(spark, scores, job_dir(spark, name))
+    return write_scores(spark, scores, source_dir(spark, name, data_dir))
 
 
 def score_borrower_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ from riskweave.operators.scaling import fit_standardization, standardize, stats_
 from riskweave.plans.borrowers import Preparation, batch_inputs, prepare
 from riskweave.plans.ensemble import load_ensemble, load_trees, predict, score, write_scores
 from riskweave.schema import CAPPED_COLUMNS, MODEL_FEATURES
-from riskweave.session import job_dir
+from riskweave.session import job_dir, source_dir
+from riskweave.sources import snapshots
 
 log = logging.getLogger("riskweave")
 FEATURES = list(MODEL_FEATURES)
@@ -45,7 +46,7 @@ def split(spark: SparkSession, data_dir: str, prep: Preparation | None = None) -
     prep = prep or prepare(spark, data_dir)
     labelled = stratified_split(prep.table, prep.prepared_labels, 0.25, SEED)
     out = job_dir(spark, "holdout_split", fresh=True)
-    labelled.write.mode("overwrite").parquet(out)
+    labelled.write.parquet(out)
     table = spark.read.parquet(out)
     counts = table.groupBy("split", "label").count().collect()
     train = {r["label"]: r["count"] for r in counts if r["split"] == "train"}
@@ -71,7 +72,7 @@ def resample(spark: SparkSession, data_dir: str, sp: Split | None = None) -> Res
     train = sp.table.where(F.col("split") == "train")
     balanced = smote(train, FEATURES, sp.train_counts, k=5, seed=SEED)
     out = job_dir(spark, "resampled_training", fresh=True)
-    balanced.write.mode("overwrite").parquet(out)
+    balanced.write.parquet(out)
     table = spark.read.parquet(out)
     counts = {r["label"]: r["count"] for r in table.groupBy("label").count().collect()}
     log.info("after oversampling: %s", counts)
@@ -185,7 +186,7 @@ def train_and_compare(spark: SparkSession, data_dir: str, *, model_path: str | N
     """Fit the four classifiers on the resampled split, compare held-out AUC, save the boosted model."""
     res = resample(spark, data_dir)
     gbt = _gbt_model(res, boosted_trees)
-    model_path = model_path or job_dir(spark, "boosted_model")
+    model_path = model_path or source_dir(spark, "boosted_model", data_dir)
     save_boosted(gbt, model_path)
     scored = {
         "Logistic Regression": _lr_scores(res),
@@ -202,7 +203,7 @@ def train_and_compare(spark: SparkSession, data_dir: str, *, model_path: str | N
         )
         results = auc if results is None else results.unionByName(auc)
     out = job_dir(spark, "model_comparison", fresh=True)
-    results.write.mode("overwrite").parquet(out)
+    results.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -211,33 +212,33 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_compare(spark, data_dir)
 
 
-def save_boosted(model, path: str) -> None:
-    """Save a fitted boosted model with its feature order beside it."""
-    model.write().overwrite().save(f"{path}/model")
+def save_boosted(model, path: str) -> str:
+    """Save a fitted boosted model with its feature order, as the next version below ``path``."""
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame(list(enumerate(FEATURES)), "position int, feature string").write.mode(
-        "overwrite"
-    ).parquet(f"{path}/features")
+    order = spark.createDataFrame(list(enumerate(FEATURES)), "position int, feature string")
+    version = snapshots.write_next(spark, order, path)  # the feature order marks the version
+    model.write().save(f"{version}/model")
+    return version
 
 
 def load_or_train_boosted(spark: SparkSession, data_dir: str, path: str, *, trees: int = 300):
     """The saved boosted model at ``path``, or a freshly trained and saved one."""
     from pyspark.ml.classification import GBTClassificationModel
 
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/model/metadata/_SUCCESS")
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(fs_path):
-        return GBTClassificationModel.load(f"{path}/model"), True
+    for number in reversed(snapshots.committed_snapshots(spark, path)):
+        version = snapshots.snapshot_path(path, number)
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/model/metadata/_SUCCESS")
+        fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(marker):
+            return GBTClassificationModel.load(f"{version}/model"), version
     model = _gbt_model(resample(spark, data_dir), trees)
-    save_boosted(model, path)
-    return model, False
+    return model, save_boosted(model, path)
 
 
 def train_and_save_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved boosted model, or train and save it; returns it as a node table."""
-    path = job_dir(spark, "boosted_model")
-    load_or_train_boosted(spark, data_dir, path)
-    return models.boosted_node_table(spark, f"{path}/model", FEATURES)
+    _, version = load_or_train_boosted(spark, data_dir, source_dir(spark, "boosted_model", data_dir))
+    return models.boosted_node_table(spark, f"{version}/model", FEATURES)
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +247,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     test = sp.table.where(F.col("split") == "test")
     scored = predict(test, load_ensemble(spark, data_dir))
     out = job_dir(spark, "holdout_scores", fresh=True)
-    scored.write.mode("overwrite").parquet(out)
+    scored.write.parquet(out)
     result = spark.read.parquet(out)
     auc = metrics.roc_auc(result).first()
     cells = {(r["actual"], r["predicted"]): r["n"] for r in metrics.confusion_matrix(result).collect()}
@@ -284,20 +285,28 @@ def knn_score_batch_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return votes.select(F.col("qid").alias("Id"), F.col("probability").alias("Probability"))
 
 
-def save_model_store(spark: SparkSession, nodes: DataFrame, caps: dict, path: str) -> None:
-    """Write an ensemble's nodes, feature order and scoring caps below ``path`` (replacing them)."""
-    nodes.write.mode("overwrite").parquet(f"{path}/nodes")
-    spark.createDataFrame(list(enumerate(FEATURES)), "position int, feature string").write.mode(
-        "overwrite"
-    ).parquet(f"{path}/features")
+def save_model_store(spark: SparkSession, nodes: DataFrame, caps: dict, path: str) -> str:
+    """Save an ensemble's nodes, feature order and scoring caps as the next version at ``path``.
+
+    Loading takes the latest finished version, so a second save replaces the first.
+    """
+    last = snapshots.latest_snapshot(spark, path)
+    version = snapshots.snapshot_path(path, 0 if last is None else last + 1)
+    nodes.write.parquet(f"{version}/nodes")
     spark.createDataFrame(
         [(c, float(caps[c])) for c in CAPPED_COLUMNS], "column_name string, cap double"
-    ).write.mode("overwrite").parquet(f"{path}/caps")
+    ).write.parquet(f"{version}/caps")
+    # Written last: its _SUCCESS marker makes the version visible to loaders.
+    spark.createDataFrame(list(enumerate(FEATURES)), "position int, feature string").write.parquet(version)
+    return version
 
 
 def load_model_store(spark: SparkSession, path: str):
-    """(ensemble, caps) read back from a model store."""
-    order = [r["feature"] for r in spark.read.parquet(f"{path}/features").orderBy("position").collect()]
+    """(ensemble, caps) read back from the latest version of a model store."""
+    path = snapshots.latest_path(spark, path)
+    if path is None:
+        raise FileNotFoundError("the model store holds no saved model")
+    order = [r["feature"] for r in spark.read.parquet(path).orderBy("position").collect()]
     caps = {r["column_name"]: r["cap"] for r in spark.read.parquet(f"{path}/caps").collect()}
     ensemble = tree_ops.TreeEnsemble.from_node_table(spark.read.parquet(f"{path}/nodes"), order)
     return ensemble, caps
@@ -306,11 +315,11 @@ def load_model_store(spark: SparkSession, path: str):
 def persist_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the stored ensemble with feature order and caps, reload it, score the batch from the copy."""
     inputs = batch_inputs(spark, data_dir)
-    path = job_dir(spark, "model_store")
+    path = source_dir(spark, "model_store", data_dir)
     save_model_store(spark, load_trees(spark, data_dir), inputs.caps, path)
     ensemble, caps = load_model_store(spark, path)
     from riskweave.operators.borrowers import income_median
 
     fill = income_median(inputs.batch, caps)
     rows = prepare_batch(inputs.batch, caps, fill)
-    return write_scores(spark, score(rows, ensemble), job_dir(spark, "reloaded_model_scores"))
+    return write_scores(spark, score(rows, ensemble), source_dir(spark, "reloaded_model_scores", data_dir))

@@ -47,11 +47,30 @@ def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
     n = latest_snapshot(spark, path)
     if n is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/{_PREFIX}{n:012d}")
+    return spark.read.schema(schema).parquet(snapshot_path(path, n))
 
 
-def write_snapshot(df: DataFrame, path: str, number: int) -> str:
-    """Write ``df`` as snapshot ``number`` (replacing a partial or earlier write of it)."""
-    target = f"{path}/{_PREFIX}{number:012d}"
-    df.write.mode("overwrite").parquet(target)
+def snapshot_path(path: str, number: int) -> str:
+    return f"{path}/{_PREFIX}{number:012d}"
+
+
+def write_snapshot(df: DataFrame, path: str, number: int, fmt: str = "parquet", **options) -> str:
+    """Write ``df`` as snapshot ``number``.
+
+    Only a partial write of the same number (a replay after a failure) is
+    replaced; finished snapshots are never rewritten or removed.
+    """
+    target = snapshot_path(path, number)
+    df.write.mode("overwrite").format(fmt).options(**options).save(target)
     return target
+
+
+def write_next(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet", **options) -> str:
+    """Write ``df`` as the next snapshot; readers of the latest snapshot then see it in place of the last."""
+    last = latest_snapshot(spark, path)
+    return write_snapshot(df, path, 0 if last is None else last + 1, fmt, **options)
+
+
+def latest_path(spark: SparkSession, path: str) -> str | None:
+    n = latest_snapshot(spark, path)
+    return None if n is None else snapshot_path(path, n)

@@ -60,15 +60,25 @@ def run_evaluation_stream(stream: DataFrame, out_dir: str) -> None:
     distinct = stream.dropDuplicates(["application_id"])
     evaluated = evaluate(distinct, keep=tuple(f.name for f in APPLICATION_SCHEMA.fields))
 
+    spark = stream.sparkSession
+
+    def done(path: str) -> bool:
+        jvm = spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
+        results = f"{out_dir}/results/batch_id={batch_id}"
+        quarantine = f"{out_dir}/quarantine/batch_id={batch_id}"
+        if done(results) and done(quarantine):
+            return  # committed before a restart
+        # Only a partial write of this same batch (a failed attempt) is replaced.
         batch.persist()
         batch.select(*[c for c in evaluated.columns if c in (
             "application_id", "applicant_type", "reject_reason", "probability", "credit_score",
             "band", "marker", "gauge_band", "decision", "probability_text",
-        )]).write.mode("overwrite").parquet(f"{out_dir}/results/batch_id={batch_id}")
-        batch.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/batch_id={batch_id}"
-        )
+        )]).write.mode("overwrite").parquet(results)
+        batch.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(quarantine)
         batch.unpersist()
 
     query = (

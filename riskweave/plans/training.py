@@ -285,28 +285,33 @@ def knn_score_batch_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return votes.select(F.col("qid").alias("Id"), F.col("probability").alias("Probability"))
 
 
+STORE_MARKER = "features/_SUCCESS"
+
+
 def save_model_store(spark: SparkSession, nodes: DataFrame, caps: dict, path: str) -> str:
     """Save an ensemble's nodes, feature order and scoring caps as the next version at ``path``.
 
     Loading takes the latest finished version, so a second save replaces the first.
     """
-    last = snapshots.latest_snapshot(spark, path)
-    version = snapshots.snapshot_path(path, 0 if last is None else last + 1)
-    nodes.write.parquet(f"{version}/nodes")
+    numbers = snapshots.committed_snapshots(spark, path, STORE_MARKER)
+    version = snapshots.snapshot_path(path, numbers[-1] + 1 if numbers else 0)
+    nodes.write.mode("overwrite").parquet(f"{version}/nodes")  # only ever a partial, uncommitted write
     spark.createDataFrame(
         [(c, float(caps[c])) for c in CAPPED_COLUMNS], "column_name string, cap double"
-    ).write.parquet(f"{version}/caps")
+    ).write.mode("overwrite").parquet(f"{version}/caps")
     # Written last: its _SUCCESS marker makes the version visible to loaders.
-    spark.createDataFrame(list(enumerate(FEATURES)), "position int, feature string").write.parquet(version)
+    spark.createDataFrame(list(enumerate(FEATURES)), "position int, feature string").write.parquet(
+        f"{version}/features"
+    )
     return version
 
 
 def load_model_store(spark: SparkSession, path: str):
     """(ensemble, caps) read back from the latest version of a model store."""
-    path = snapshots.latest_path(spark, path)
+    path = snapshots.latest_path(spark, path, STORE_MARKER)
     if path is None:
         raise FileNotFoundError("the model store holds no saved model")
-    order = [r["feature"] for r in spark.read.parquet(path).orderBy("position").collect()]
+    order = [r["feature"] for r in spark.read.parquet(f"{path}/features").orderBy("position").collect()]
     caps = {r["column_name"]: r["cap"] for r in spark.read.parquet(f"{path}/caps").collect()}
     ensemble = tree_ops.TreeEnsemble.from_node_table(spark.read.parquet(f"{path}/nodes"), order)
     return ensemble, caps

@@ -20,8 +20,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_snapshots(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the finished snapshots under ``path``, ascending."""
+def committed_snapshots(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[int]:
+    """Numbers of the finished snapshots under ``path``, ascending.
+
+    A snapshot is finished when its ``marker`` file exists (by default the
+    _SUCCESS file Spark writes last).
+    """
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -31,14 +35,14 @@ def committed_snapshots(spark: SparkSession, path: str) -> list[int]:
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith(_PREFIX)):
             continue
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)
         if fs.exists(done):
             out.append(int(name[len(_PREFIX) :]))
     return sorted(out)
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    snaps = committed_snapshots(spark, path)
+def latest_snapshot(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> int | None:
+    snaps = committed_snapshots(spark, path, marker)
     return snaps[-1] if snaps else None
 
 
@@ -71,6 +75,6 @@ def write_next(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parque
     return write_snapshot(df, path, 0 if last is None else last + 1, fmt, **options)
 
 
-def latest_path(spark: SparkSession, path: str) -> str | None:
-    n = latest_snapshot(spark, path)
+def latest_path(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:
+    n = latest_snapshot(spark, path, marker)
     return None if n is None else snapshot_path(path, n)

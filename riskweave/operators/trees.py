@@ -381,6 +381,15 @@ def shap_column(spark, ensemble: TreeEnsemble, cols: dict[str, Column] | None =
     return _shap(*[cols[f].cast("double") for f in ensemble.features])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least one partition per core before a CPU-bound Python step.
+
+    Input that arrives as one small file would otherwise run its UDF on a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def probability(margin: Column) -> Column:
     """1 / (1 + exp(-margin))."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

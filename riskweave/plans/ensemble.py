@@ -9,7 +9,6 @@ from riskweave.operators import metrics
 from riskweave.operators import trees as tree_ops
 from riskweave.operators.borrowers import prepare_batch
 from riskweave.plans.borrowers import batch_inputs, prepare
-from riskweave.schema import MODEL_FEATURES
 from riskweave.session import job_dir, source_dir
 from riskweave.sources import snapshots
 from riskweave.sources.tables import read_model_trees, table_path
@@ -27,7 +26,7 @@ def predict(rows: DataFrame, ensemble: tree_ops.TreeEnsemble, keep=("id", "label
     """Margin, probability of default and predicted class (probability > 0.5)."""
     margin = ensemble.margin()
     return (
-        rows.select(*keep, margin.alias("margin"))
+        tree_ops.spread(rows).select(*keep, margin.alias("margin"))
         .withColumn("probability", tree_ops.probability(F.col("margin")))
         .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
     )
@@ -87,7 +86,7 @@ def shap_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score(batch_rows: DataFrame, ensemble: tree_ops.TreeEnsemble) -> DataFrame:
     """(Id, Probability) of prepared batch rows."""
-    return batch_rows.select(
+    return tree_ops.spread(batch_rows).select(
         F.col("id").alias("Id"), tree_ops.probability(ensemble.margin()).alias("Probability")
     )
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,12 +49,3 @@ def source_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """A job's output folder for one data source: reruns on the same source share it."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return job_dir(spark, f"{name}/{tag}")
-
-
-def as_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can address a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:") :]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path

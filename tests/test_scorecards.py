@@ -148,3 +148,17 @@ def test_generated_on_format():
     stamp = dt.datetime(2027, 1, 9, 15, 5, tzinfo=dt.timezone.utc)
     assert format_generated_on(stamp) == "09 January 2027, 03:05 PM"
     assert format_generated_on(dt.datetime(2027, 1, 9, 0, 7)) == "09 January 2027, 12:07 AM"
+
+
+def test_report_summary_block(spark):
+    from riskweave.operators.applications import report_summary
+
+    evaluated = evaluate(_rows(spark, [{}, dict(pan="bad")]))
+    stamp = dt.datetime(2027, 1, 9, 15, 5, tzinfo=dt.timezone.utc)
+    rows = {r["application_id"]: r for r in report_summary(evaluated, stamp).collect()}
+    assert set(rows) == {1}  # rejected applications get no report
+    r = rows[1]
+    assert r["subtitle"] == "Type: Individual  |  Generated on 09 January 2027, 03:05 PM"
+    assert (r["credit_score"], r["band"], r["default_probability"], r["result"]) == (
+        "767", "Excellent", "15.0 %", "LOW RISK ✓"
+    )

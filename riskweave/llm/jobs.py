@@ -10,8 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import bpe, packing, simhash
-from riskweave.llm.common import read_table
+from riskweave.llm import (
+    archives, bpe, extraction, packing, quality, sharding, simhash, toxicity, vector_copies, vector_search,
+)
+from riskweave.llm.common import held_out, read_table
+from riskweave.session import job_dir
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,3 +53,63 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and its sentences that say so."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", toxicity.toxicity(spark, F.col("text"), model).alias("found"))
+    return scored.select(
+        "doc_id", held_out("doc_id").alias("held_out"), F.col("found.score").alias("score"),
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        toxicity.offending_sentences(F.col("found")).alias("sentences"),
+    )
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality. Most labelled ones are, so a low score is enough to pass."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.train(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", quality.quality(spark, F.col("text"), model).alias("score"))
+    return scored.select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives below the shared folder and reads back what each record holds."""
+    path = job_dir(spark, "page-archives", fresh=True)
+    archives.write_archives(read_table(spark, data_dir, "pages"), path)
+    resolved = archives.resolve_revisits(archives.read_archives(spark, path))
+    return resolved.select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near copies each embedding has, and the group they form."""
+    return vector_copies.link_near_copies(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def deal_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of near equal bytes, equal texts together."""
+    dealt = sharding.shard_documents(read_table(spark, data_dir, "documents"), 24)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),  # only sharding by key says where a row goes next
+    )
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return extraction.extract_text(read_table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest_vectors(rows.where(F.col("vec_id") % 50 == 0), rows, 5)

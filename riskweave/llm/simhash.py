@@ -116,6 +116,22 @@ def close_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
     return pairs.union(through_points)
 
 
+def _grouped(docs: DataFrame, key: str, text: str, words: int, max_bits: int) -> DataFrame:
+    """(key, content, fp, root, component_id) of every row; ``root`` names its group, ``content`` its text."""
+    marked = cut_lineage(
+        docs.select(
+            F.col(key).alias("key"), F.xxhash64(text).alias("content"), fingerprint(F.col(text), words).alias("fp")
+        )
+    )
+    nodes = marked.groupBy("fp").agg(F.min("key").alias("first"))
+    found = connected_components(close_fingerprints(nodes.select("fp"), max_bits))
+    rooted = nodes.join(found.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("root")
+    )
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return marked.join(rooted.join(smallest, "root").select("fp", "root", "component_id"), "fp")
+
+
 def near_copy_groups(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 3, max_bits: int = 2
 ) -> DataFrame:
@@ -126,14 +142,20 @@ def near_copy_groups(
     where every key of the group is null. Rows that repeat a key are treated
     one by one. Other columns are not read.
     """
-    marked = cut_lineage(docs.select(F.col(key).alias("key"), fingerprint(F.col(text), words).alias("fp")))
-    nodes = marked.groupBy("fp").agg(F.min("key").alias("first"))
-    found = connected_components(close_fingerprints(nodes.select("fp"), max_bits))
-    rooted = nodes.join(found.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    group_of = rooted.join(smallest, "root").select("fp", "component_id")
-    return marked.join(group_of, "fp").select(
+    return _grouped(docs, key, text, words, max_bits).select(
         F.col("key").alias(key), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_copies(
+    docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """``docs`` with one row of each group of near copies: that with the smallest key, null keys last."""
+    rows = cut_lineage(_grouped(docs, key, text, words, max_bits).select("key", "content", "root"))
+    row = F.struct(F.col("key").isNull().alias("unnamed"), "key", "content")
+    first = rows.groupBy("root").agg(F.min(row).alias("first"))
+    extra = rows.join(first, "root").where(~row.eqNullSafe(F.col("first"))).select("key", "content").distinct()
+    same = docs[key].eqNullSafe(extra["key"]) & (F.xxhash64(docs[text]) == extra["content"])
+    kept = docs.join(extra, same, "left_anti")
+    repeated = rows.groupBy("key", "content").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates([key, text])

@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.llm.common import texts_of
 from riskweave.operators.kernels import ship_by_value
 
 ship_by_value(__name__)
@@ -30,9 +31,9 @@ ship_by_value(__name__)
 # How the vocabulary splits a text before merging; published with the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-NO_PAIR = np.iinfo(np.int64).max
+NO_PAIR = np.iinfo(np.int32).max
 LONG_PIECE = 512
-CELLS_AT_ONCE = 1_000_000
+CELLS_AT_ONCE = 131_072
 CHARS_AT_ONCE = 4_000_000
 CHUNKS_KEPT = 400_000
 _BEFORE_SPACE_OR_END = re.compile(r" (?:\s|\Z)")
@@ -50,9 +51,10 @@ def merge_table(pairs: list[tuple[int, int, int, int]], first: list[int], last:
     order = np.argsort(keys)
     merged_by_rank = np.zeros(rank.max() + 1, np.int64)
     merged_by_rank[rank] = merged
+    # Ranks times positions of a short piece fit 32 bits. The key after the last belongs to no pair.
     return {
-        "size": size, "keys": keys[order], "ranks": rank[order], "merged": merged_by_rank,
-        "first": np.array(first, np.int64), "last": np.array(last, np.int64),
+        "size": size, "keys": np.r_[keys[order], size * size], "ranks": np.r_[rank[order], 0].astype(np.int32),
+        "merged": merged_by_rank.astype(np.int32), "first": np.array(first, np.int32), "last": np.array(last, np.int32),
     }
 
 
@@ -76,8 +78,8 @@ def rank_merges(ranks: dict[bytes, int]) -> dict:
 
 def _leaves(table: dict, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
     """rank * width + position where the pair may merge, else NO_PAIR; its minimum is the leftmost lowest rank."""
-    wanted = left * table["size"] + right
-    i = np.minimum(np.searchsorted(table["keys"], wanted), len(table["keys"]) - 1)
+    wanted = left * np.int64(table["size"]) + right
+    i = np.searchsorted(table["keys"], wanted)
     return np.where(table["keys"][i] == wanted, table["ranks"][i] * width + at, NO_PAIR)
 
 
@@ -85,12 +87,12 @@ def merge_rows(table: dict, ids: np.ndarray) -> np.ndarray:
     """Merges every row of ``ids`` (width a power of two); positions without a token hold the "no token" id."""
     n, width = ids.shape
     none = table["size"] - 1
-    token = np.full((n, width + 1), none)
+    token = np.full((n, width + 1), none, np.int32)
     token[:, :width] = ids
-    after = np.tile(np.arange(1, width + 2), (n, 1))
-    before = np.tile(np.arange(-1, width), (n, 1))
-    tree = np.full((n, 2 * width), NO_PAIR)
-    tree[:, width:] = _leaves(table, token[:, :-1], token[:, 1:], np.arange(width), width)
+    after = np.tile(np.arange(1, width + 2, dtype=np.int32), (n, 1))
+    before = np.tile(np.arange(-1, width, dtype=np.int32), (n, 1))
+    tree = np.full((n, 2 * width), NO_PAIR, np.int32)
+    tree[:, width:] = _leaves(table, token[:, :-1], token[:, 1:], np.arange(width, dtype=np.int32), width)
     level = width // 2
     while level:
         tree[:, level : 2 * level] = np.minimum(
@@ -129,7 +131,7 @@ def merge_long(table: dict, ids: list[int]) -> list[int]:
     width = 1 << (len(ids) - 1).bit_length()
     none = table["size"] - 1
     ranks = dict(zip(table["keys"].tolist(), table["ranks"].tolist()))
-    merged, size, no_pair = table["merged"].tolist(), table["size"], int(NO_PAIR)
+    merged, size, no_pair = table["merged"].tolist(), table["size"], len(table["merged"]) * width
     token = ids + [none] * (width + 1 - len(ids))
     after, before = list(range(1, width + 2)), list(range(-1, width))
 
@@ -213,10 +215,10 @@ class ChunkEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         rows = [self.chunks_of(text) for text in texts]
-        seen = {chunk for row in rows for chunk in row}
+        seen = set().union(*rows)
         if len(self.known) + len(seen) > CHUNKS_KEPT:
             self.known = {chunk: self.known[chunk] for chunk in seen if chunk in self.known}
-        pieces = {chunk: self.pieces_of(chunk) for chunk in seen if chunk not in self.known}
+        pieces = {chunk: self.pieces_of(chunk) for chunk in seen.difference(self.known)}
         distinct = list({piece for found in pieces.values() for piece in found})
         ids = dict(zip(distinct, encode_pieces(self.table, [p.encode() for p in distinct])))
         for chunk, found in pieces.items():
@@ -255,7 +257,7 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
 
         encoder = ChunkEncoder(shared.value, spaced_chunks, pieces_of)
         for batch in texts:
-            yield id_lists(encoder.encode([t or "" for t in batch.to_pylist()]))
+            yield id_lists([ids for some in texts_of(batch) for ids in encoder.encode(some)])
 
     return ids(text)
 

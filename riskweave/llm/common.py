@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.operators.kernels import ship_by_value
 from riskweave.session import shared_dir
 from riskweave.sources import table_path
 
+ship_by_value(__name__)
+
+ROWS_AT_ONCE = 1_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -38,3 +46,9 @@ def labelled_sample(labels: DataFrame, key: str, label: str, limit: int) -> Data
     )
     share = min(1.0, limit / max(1, known.count()))
     return known.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def texts_of(batch: pa.Array) -> Iterator[list[str]]:
+    """A column's texts, null ones as empty, a thousand at a time: a whole batch as Python strings is large."""
+    for start in range(0, len(batch), ROWS_AT_ONCE):
+        yield [text or "" for text in batch.slice(start, ROWS_AT_ONCE).to_pylist()]

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.llm.common import texts_of
 from riskweave.llm.word_tokens import WordTokenizer
 from riskweave.operators.kernels import ship_by_value
 
@@ -134,8 +135,8 @@ def pack_documents(
 
         def examples() -> Iterator[tuple]:
             for batch in batches:
-                encoded = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
                 bearing = batch.column("loss").to_pylist() if loss else None
+                encoded = (ids for some in texts_of(batch.column("text")) for ids in encoder.encode(some))
                 for i, ids in enumerate(encoded):
                     tokens = len(ids) // 4 + 1
                     yield (batch.column("key")[i], ids + end), tokens, (bearing[i] or 0) if loss else tokens

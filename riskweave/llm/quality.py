@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import labelled_sample
+from riskweave.llm.common import labelled_sample, texts_of
 from riskweave.operators.kernels import ship_by_value
 
 ship_by_value(__name__)
@@ -29,7 +29,7 @@ ship_by_value(__name__)
 TERMS = 512
 DIMENSIONS = 32
 NEIGHBOURS = 15
-ROWS_AT_ONCE = 1_024
+ROWS_AT_ONCE = 256
 SHAPES_KEPT = 200_000
 # Capitals become A, digits 0, and small letters and every byte beyond ASCII a.
 SHAPE = bytes(
@@ -94,7 +94,7 @@ def train(
     def terms(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = Terms()
         for batch in texts:
-            found = [list(counter.count(t or "").most_common(TERMS)) for t in batch.to_pylist()]
+            found = [counter.count(t).most_common(TERMS) for some in texts_of(batch) for t in some]
             yield pa.array(found, pa.map_(pa.binary(), pa.int32()))
 
     examples = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(chosen, "key")
@@ -142,6 +142,7 @@ def quality(spark: SparkSession, text: Column, model: dict) -> Column:
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = Terms()
         for batch in texts:
-            yield pa.array(vote(shared.value, [counter.count(t or "") for t in batch.to_pylist()]), pa.float64())
+            scores = [vote(shared.value, [counter.count(t) for t in some]) for some in texts_of(batch)]
+            yield pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
     return score(text)

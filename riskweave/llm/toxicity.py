@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import cut_lineage, labelled_sample
+from riskweave.llm.common import cut_lineage, labelled_sample, texts_of
 from riskweave.operators.kernels import ship_by_value
 
 ship_by_value(__name__)
@@ -27,7 +27,7 @@ ship_by_value(__name__)
 FEATURES = 2_048
 EVIDENCE = 14.0  # least log-likelihood ratio of a clue: by chance, about one in a million has it
 STEPS = 400
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 300_000
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"[^.!?\n]+")
 SENTENCES = "array<struct<start:int,end:int,score:double>>"
@@ -153,7 +153,7 @@ def train(
     def bag(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = SentenceScorer(shared.value)
         for batch in texts:
-            found = [[s for _, _, s in scorer.evidence(t or "")] for t in batch.to_pylist()]
+            found = [[s for _, _, s in scorer.evidence(t)] for some in texts_of(batch) for t in some]
             yield pa.array(found, pa.list_(pa.list_(pa.int32())))
 
     bags = examples.select("label", bag("text").alias("bag")).where(F.size("bag") > 0).toArrow()
@@ -176,7 +176,7 @@ def toxicity(spark: SparkSession, text: Column, model: dict) -> Column:
         scorer = SentenceScorer(shared.value)
         sentence = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
         for batch in texts:
-            scored = [scorer.score(t or "") for t in batch.to_pylist()]
+            scored = [scorer.score(t) for some in texts_of(batch) for t in some]
             yield pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in scored], pa.float64()), pa.array([s for _, s in scored], pa.list_(sentence))],
                 ["score", "sentences"],

@@ -231,13 +231,13 @@ def report_records(applications: DataFrame, generated_at) -> DataFrame:
     )
 
 
-def latest_per_name(reports: DataFrame) -> DataFrame:
-    """Keep the newest report per name: latest submitted_at, ties to the larger id.
+def latest_per_name(reports: DataFrame, *prefer: str) -> DataFrame:
+    """Keep the newest report per name: latest submitted_at, ties to the larger id, then by columns ``prefer``.
 
     max_by is a partial aggregate, so a name shared by many applicants is
     reduced inside each task before the shuffle.
     """
-    order = F.struct("submitted_at", "application_id")
+    order = F.struct("submitted_at", "application_id", *prefer)
     row = F.struct(*[c for c in REPORT_STORE_SCHEMA.fieldNames() if c != "report_name"])
     return reports.groupBy("report_name").agg(F.max_by(row, order).alias("r")).select(
         "report_name", "r.*"
@@ -253,7 +253,9 @@ def merge_reports(spark: SparkSession, store: str, incoming: DataFrame, snapshot
     Returns the new snapshot, read back.
     """
     current = snapshots.read_latest(spark, store, REPORT_STORE_SCHEMA)
-    merged = latest_per_name(current.unionByName(incoming.select(*REPORT_STORE_SCHEMA.fieldNames())))
+    incoming = incoming.select(*REPORT_STORE_SCHEMA.fieldNames())
+    both = current.withColumn("stored", F.lit(1)).unionByName(incoming.withColumn("stored", F.lit(0)))
+    merged = latest_per_name(both, "stored")  # the same application again leaves its report as it is
     if snapshot is None:
         last = snapshots.latest_snapshot(spark, store)
         snapshot = 0 if last is None else last + 1
@@ -270,3 +272,46 @@ def write_credit_reports(
     store = store or source_dir(spark, "credit_reports", data_dir)
     merged = merge_reports(spark, store, latest_per_name(report_records(feed, stamp)))
     return merged.select(*REPORT_COLUMNS)
+
+
+def channel_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes of the applications of each channel and month of submission, to find one that sends malformed forms."""
+    month = F.trunc(utc_day(F.col("submitted_at")), "month")
+    outcomes = (
+        with_validation(load_feed(spark, data_dir))
+        .groupBy("channel", month.alias("month"), "reject_reason")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    total = F.sum("n").over(Window.partitionBy("channel", "month"))  # over one row per reason
+    return outcomes.withColumn("n_applications", total).withColumn("rate", F.col("n") / F.col("n_applications"))
+
+
+def scorecard_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How accepted applications would be decided at cut-offs from 0.05 to 0.95."""
+    percents = range(5, 100, 5)
+    p = F.col("probability")
+    accepted = ops.evaluate(load_feed(spark, data_dir)).where("reject_reason IS NULL")
+    low = F.array(*[F.count_if(p < percent / 100) for percent in percents])
+    counts = accepted.agg(F.count(F.lit(1)).alias("total"), low.alias("low"))
+    each = counts.select("total", F.posexplode("low").alias("i", "low")).select(
+        (F.col("i") * 5 + 5).alias("cutoff_percent"), "total",
+        F.explode(F.create_map(F.lit("Low Risk"), F.col("low"), F.lit("High Risk"), F.col("total") - F.col("low")))
+        .alias("decision", "n"),
+    )
+    return each.select("cutoff_percent", "decision", "n", F.try_divide("n", "total").alias("share"))
+
+
+def repeat_applicant_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the scorecard probability moved between the first and the last accepted application under one PAN."""
+    accepted = ops.evaluate(load_feed(spark, data_dir), keep=("submitted_at", "pan_clean")).where("reject_reason IS NULL")
+    row = F.struct("application_id", "probability")
+    when = F.struct("submitted_at", "application_id")
+    per_pan = accepted.groupBy("pan_clean").agg(
+        F.count(F.lit(1)).alias("n_accepted"), F.min_by(row, when).alias("first"), F.max_by(row, when).alias("last")
+    )
+    return per_pan.where("n_accepted > 1").select(
+        "pan_clean", "n_accepted", F.col("first.application_id").alias("first_application_id"),
+        F.col("last.application_id").alias("last_application_id"),
+        F.col("first.probability").alias("first_probability"), F.col("last.probability").alias("last_probability"),
+        (F.col("last.probability") - F.col("first.probability")).alias("change"),
+    )

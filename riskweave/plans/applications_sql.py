@@ -192,3 +192,44 @@ SELECT application_id, least(i / (i + 1e0) * 3e-1, 1e0) AS utilization, age, lat
   i AS income_per_dependent
 FROM b
 """
+
+CHANNEL_REJECT_RATES_SQL = f"""
+WITH outcomes AS (
+  SELECT f.channel, date_trunc('month', f.submitted_at AT TIME ZONE 'UTC')::DATE AS month, i.reject_reason,
+         count(*) AS n
+  FROM ({INGESTED_APPLICATIONS_SQL}) i JOIN ({DISTINCT_APPLICATIONS_SQL}) f USING (application_id)
+  GROUP BY ALL
+)
+SELECT *, (sum(n) OVER (PARTITION BY channel, month))::BIGINT AS n_applications,
+       n / sum(n) OVER (PARTITION BY channel, month) AS rate
+FROM outcomes
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH accepted AS (SELECT probability FROM ({EVALUATED_APPLICATIONS_SQL}) WHERE reject_reason IS NULL),
+cuts AS (SELECT (5 * i)::INT AS cutoff_percent FROM range(1, 20) t(i)),
+counts AS (
+  SELECT cutoff_percent, count(*) FILTER (probability < cutoff_percent / 100e0) AS low, count(probability) AS total
+  FROM cuts LEFT JOIN accepted ON true GROUP BY cutoff_percent
+)
+SELECT cutoff_percent, 'Low Risk' AS decision, low AS n, low / nullif(total, 0) AS share FROM counts
+UNION ALL
+SELECT cutoff_percent, 'High Risk', total - low, (total - low) / nullif(total, 0) FROM counts
+"""
+
+REPEAT_APPLICANT_DRIFT_SQL = f"""
+WITH accepted AS (
+  SELECT e.application_id, e.probability, i.pan_clean, i.submitted_at
+  FROM ({EVALUATED_APPLICATIONS_SQL}) e JOIN ({INGESTED_APPLICATIONS_SQL}) i USING (application_id)
+  WHERE e.reject_reason IS NULL
+),
+placed AS (
+  SELECT *, count(*) OVER (PARTITION BY pan_clean) AS n_accepted,
+         row_number() OVER (PARTITION BY pan_clean ORDER BY submitted_at, application_id) AS place
+  FROM accepted
+)
+SELECT a.pan_clean, a.n_accepted, a.application_id AS first_application_id, b.application_id AS last_application_id,
+       a.probability AS first_probability, b.probability AS last_probability,
+       b.probability - a.probability AS change
+FROM placed a JOIN placed b ON a.pan_clean = b.pan_clean AND a.place = 1 AND b.place = b.n_accepted AND b.n_accepted > 1
+"""

@@ -227,7 +227,7 @@ def load_or_train_boosted(spark: SparkSession, data_dir: str, path: str, *, tree
 
     for number in reversed(snapshots.committed_snapshots(spark, path)):
         version = snapshots.snapshot_path(path, number)
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/model/metadata/_SUCCESS")
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/model/data/_SUCCESS")  # written last
         fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(marker):
             return GBTClassificationModel.load(f"{version}/model"), version

@@ -20,6 +20,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
+
+
 def committed_snapshots(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[int]:
     """Numbers of the finished snapshots under ``path``, ascending.
 
@@ -70,9 +75,17 @@ def write_snapshot(df: DataFrame, path: str, number: int, fmt: str = "parquet",
 
 
 def write_next(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet", **options) -> str:
-    """Write ``df`` as the next snapshot; readers of the latest snapshot then see it in place of the last."""
-    last = latest_snapshot(spark, path)
-    return write_snapshot(df, path, 0 if last is None else last + 1, fmt, **options)
+    """Write ``df`` as the next snapshot and withdraw earlier ones, so that a plain read of ``path`` sees only it.
+
+    Earlier snapshots are kept under a hidden name, which Spark's readers skip.
+    """
+    earlier = committed_snapshots(spark, path)
+    target = write_snapshot(df, path, earlier[-1] + 1 if earlier else 0, fmt, **options)
+    for number in earlier:
+        fs, old = _fs(spark, snapshot_path(path, number))
+        hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old.getParent(), f"_withdrawn-{number:012d}")
+        fs.rename(old, hidden)
+    return target
 
 
 def latest_path(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> str | None:

@@ -81,6 +81,9 @@ def read_borrowers_csv(spark: SparkSession, path: str) -> DataFrame:
             renamed = renamed.withColumnRenamed(header, name)
     if "label" not in renamed.columns:
         renamed = renamed.withColumn("label", F.lit(None).cast("int"))
+    # A column of whole numbers with gaps is often written as 2.0.
+    whole = [f.name for f in BORROWER_SCHEMA.fields if isinstance(f.dataType, T.IntegerType)]
+    renamed = renamed.withColumns({c: F.col(c).cast("double") for c in whole if c in renamed.columns})
     return _typed(renamed, BORROWER_SCHEMA)
 
 

@@ -36,18 +36,18 @@ from riskweave.plans.applications import (
 )
 from riskweave.schema import APPLICATION_SCHEMA
 from riskweave.session import job_dir
-from riskweave.sources import snapshots
+from riskweave.sources import snapshots, table_path
 
-FEED_FILE = "loan_applications.parquet"
 
-
-def read_feed_stream(spark: SparkSession, source_dir: str, pattern: str = FEED_FILE,
-                     files_per_batch: int | None = None) -> DataFrame:
-    """The application feed as a stream of Parquet files with the declared schema."""
+def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The application feed at ``path``, one Parquet file or a folder of them, as a stream with the declared schema."""
+    folder, pattern = path, "*.parquet"
+    if snapshots.is_file(spark, path):  # a stream reads folders, so the file is picked out of its own
+        folder, _, pattern = path.rpartition("/")
     reader = spark.readStream.schema(APPLICATION_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(folder)
 
 
 def _state_dir(spark: SparkSession, name: str, source_dir: str) -> str:
@@ -93,7 +93,7 @@ def run_evaluation_stream(stream: DataFrame, out_dir: str) -> None:
 def stream_evaluate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the feed as a stream; the result table holds one row per application."""
     out = _state_dir(spark, "stream_evaluate_applications", data_dir)
-    run_evaluation_stream(read_feed_stream(spark, data_dir), out)
+    run_evaluation_stream(read_feed_stream(spark, table_path(data_dir, "loan_applications")), out)
     return spark.read.parquet(f"{out}/results").drop("batch_id")
 
 
@@ -127,7 +127,7 @@ def run_daily_counts_stream(stream: DataFrame, out_dir: str) -> None:
 def stream_daily_decision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily decision counts kept current as the feed streams in."""
     out = _state_dir(spark, "stream_daily_decision_counts", data_dir)
-    run_daily_counts_stream(read_feed_stream(spark, data_dir), out)
+    run_daily_counts_stream(read_feed_stream(spark, table_path(data_dir, "loan_applications")), out)
     return snapshots.read_latest(spark, f"{out}/counts", DAILY_SCHEMA)
 
 
@@ -156,5 +156,5 @@ def run_report_stream(stream: DataFrame, out_dir: str) -> None:
 def stream_credit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit report store maintained from the application stream."""
     out = _state_dir(spark, "stream_credit_reports", data_dir)
-    run_report_stream(read_feed_stream(spark, data_dir), out)
+    run_report_stream(read_feed_stream(spark, table_path(data_dir, "loan_applications")), out)
     return snapshots.read_latest(spark, f"{out}/reports", REPORT_STORE_SCHEMA).select(*REPORT_COLUMNS)

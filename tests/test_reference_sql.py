@@ -27,6 +27,9 @@ CASES = {
     "daily_decision_counts": (A.daily_decision_counts, ASQL.DAILY_DECISION_COUNTS_SQL, ["day"]),
     "decision_counts_by_band": (A.decision_counts_by_band, ASQL.DECISION_COUNTS_BY_BAND_SQL, ["applicant_type", "band", "decision"]),
     "applicant_model_features": (A.applicant_model_features, ASQL.APPLICANT_FEATURES_SQL, ["application_id"]),
+    "channel_reject_rates": (A.channel_reject_rates, ASQL.CHANNEL_REJECT_RATES_SQL, ["channel", "month", "reject_reason"]),
+    "scorecard_threshold_sweep": (A.scorecard_threshold_sweep, ASQL.THRESHOLD_SWEEP_SQL, ["cutoff_percent", "decision"]),
+    "repeat_applicant_drift": (A.repeat_applicant_drift, ASQL.REPEAT_APPLICANT_DRIFT_SQL, ["pan_clean"]),
     "training_caps": (B.training_caps, BSQL.TRAINING_CAPS_SQL, ["column_name"]),
     "prepare_training_table": (B.prepare_training_table, BSQL.PREPARED_BORROWERS_SQL, ["id"]),
     "scoring_caps": (B.scoring_caps, BSQL.SCORING_CAPS_SQL, ["column_name"]),

@@ -29,11 +29,11 @@ def test_streams_match_batch_after_restart(spark, small_dir):
     files = sorted(os.listdir(feed))
 
     def run(pattern_files):
-        stream = S.read_feed_stream(spark, feed, pattern="part-*.parquet", files_per_batch=1)
+        stream = S.read_feed_stream(spark, feed, files_per_batch=1)
         S.run_evaluation_stream(stream, f"{out}/eval")
-        stream = S.read_feed_stream(spark, feed, pattern="part-*.parquet", files_per_batch=1)
+        stream = S.read_feed_stream(spark, feed, files_per_batch=1)
         S.run_daily_counts_stream(stream, f"{out}/daily")
-        stream = S.read_feed_stream(spark, feed, pattern="part-*.parquet", files_per_batch=1)
+        stream = S.read_feed_stream(spark, feed, files_per_batch=1)
         S.run_report_stream(stream, f"{out}/reports")
 
     # First run sees only the first two files; the rest arrive before the restart.
@@ -60,3 +60,19 @@ def test_streams_match_batch_after_restart(spark, small_dir):
     assert reports.drop("generated_at").exceptAll(expect).count() == 0
     assert expect.exceptAll(reports.drop("generated_at")).count() == 0
     assert reports.where(F.col("generated_at").isNull()).count() == 0
+
+
+def test_streams_read_a_feed_stored_as_a_folder(spark, small_dir):
+    from riskweave.plans import applications as batch
+
+    data_dir = tempfile.mkdtemp(prefix="tables-")
+    spark.read.parquet(f"{small_dir}/loan_applications.parquet").repartition(3).write.parquet(f"{data_dir}/loan_applications.parquet")
+    for stream, want in [
+        (S.stream_evaluate_applications, batch.evaluate_applicants(spark, small_dir)),
+        (S.stream_daily_decision_counts, batch.daily_decision_counts(spark, small_dir)),
+        (S.stream_credit_reports, batch.write_credit_reports(spark, small_dir)),
+    ]:
+        got = stream(spark, data_dir)
+        columns = [c for c in want.columns if c not in ("generated_at", "summary")]
+        assert got.count() == want.count() > 0
+        assert got.select(*columns).exceptAll(want.select(*columns)).count() == 0

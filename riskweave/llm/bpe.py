@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import texts_of
+from riskweave.llm.common import small_batches, texts_of
 from riskweave.operators.kernels import ship_by_value
 
 ship_by_value(__name__)
@@ -244,6 +244,7 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
 
     The vocabulary is sent to the executors once; its size is fixed.
     """
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(rank_merges(ranks))
 
     @F.arrow_udf("array<int>")

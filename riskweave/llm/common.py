@@ -21,6 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Lets the session hand Python at most a thousand rows at a time.
+
+    Spark's default of ten thousand is meant for short rows; as many whole
+    texts take a large part of an executor's memory, in the JVM and in Python.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= ROWS_AT_ONCE:
+        spark.conf.set(name, ROWS_AT_ONCE)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` stored in the shared checkpoint folder, so a lost executor costs no recomputation of what led to it."""
     shared_dir(df.sparkSession)

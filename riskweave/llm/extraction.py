@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import cut_lineage
+from riskweave.llm.common import cut_lineage, small_batches
 from riskweave.operators.kernels import ship_by_value
 
 ship_by_value(__name__)
@@ -256,6 +256,7 @@ def extract_text(
     rows = pages.select(
         F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("page"), host.alias("host")
     )
+    small_batches(pages.sparkSession)
     templates = cut_lineage(host_templates(rows.select("host", "key", "page")))
     size = templates.agg(F.sum(F.size("template") + 8)).first()[0] or 0
     if size <= BROADCAST_TOKENS:  # beyond that, pages are shuffled to their host's template

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import texts_of
+from riskweave.llm.common import small_batches, texts_of
 from riskweave.llm.word_tokens import WordTokenizer
 from riskweave.operators.kernels import ship_by_value
 
@@ -121,6 +121,7 @@ def pack_documents(
     A null text is empty and still has its end id. Rows are packed one by
     one, whether keys repeat or are null; other columns are not read.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     columns = [F.col(key).alias("key"), F.col(text).alias("text")]
     rows = docs.select(*columns, *([F.col(loss).cast("long").alias("loss")] if loss else []))

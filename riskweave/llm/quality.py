@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import labelled_sample, texts_of
+from riskweave.llm.common import labelled_sample, small_batches, texts_of
 from riskweave.operators.kernels import ship_by_value
 
 ship_by_value(__name__)
@@ -88,6 +88,7 @@ def train(
 
     The sample bounds what is gathered here and sent to every task.
     """
+    small_batches(docs.sparkSession)
     chosen = F.broadcast(labelled_sample(labels, key, label, sample))
 
     @F.arrow_udf("map<binary,int>")
@@ -136,6 +137,7 @@ def vote(model: dict, counts: list[Counter]) -> np.ndarray:
 
 def quality(spark: SparkSession, text: Column, model: dict) -> Column:
     """How likely a text has label 1, from 0 to 1. A null or empty text gets the labelled documents' mean."""
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import cut_lineage
+from riskweave.llm.common import cut_lineage, small_batches
 from riskweave.llm.components import connected_components
 from riskweave.operators.kernels import ship_by_value
 
@@ -118,6 +118,7 @@ def close_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 def _grouped(docs: DataFrame, key: str, text: str, words: int, max_bits: int) -> DataFrame:
     """(key, content, fp, root, component_id) of every row; ``root`` names its group, ``content`` its text."""
+    small_batches(docs.sparkSession)
     marked = cut_lineage(
         docs.select(
             F.col(key).alias("key"), F.xxhash64(text).alias("content"), fingerprint(F.col(text), words).alias("fp")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import cut_lineage, labelled_sample, texts_of
+from riskweave.llm.common import cut_lineage, labelled_sample, small_batches, texts_of
 from riskweave.operators.kernels import ship_by_value
 
 ship_by_value(__name__)
@@ -139,6 +139,7 @@ def train(
 
     Without documents of both labels the model has no clues and calls everything clean.
     """
+    small_batches(docs.sparkSession)
     chosen = F.broadcast(labelled_sample(labels, key, label, sample))  # at most about ``sample`` short rows
     examples = cut_lineage(
         docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(chosen, "key").select("text", "label")
@@ -169,6 +170,7 @@ def toxicity(spark: SparkSession, text: Column, model: dict) -> Column:
     ``start`` and ``end`` are places in the text. A null or empty text, or
     one without clues, scores 0.
     """
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(f"struct<score:double,sentences:{SENTENCES}>")

@@ -10,7 +10,7 @@ of the meaning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def _first_match(rules: Sequence[Rule]) -> Column:
     return expr.otherwise(F.lit(0.0))
 
 
-def _scorecard(base: float, factors: Sequence[Sequence[Rule]]) -> Column:
+def _scorecard(base: float, factors: Iterable[Sequence[Rule]]) -> Column:
     total = F.lit(float(base))
     for rules in factors:
         total = total + _first_match(rules)
@@ -44,7 +44,7 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, denominator + F.lit(1.0))
 
 
-def individual_risk(
+def individual_factors(
     age: Column,
     monthly_income: Column,
     required_loan: Column,
@@ -52,21 +52,25 @@ def individual_risk(
     existing_loan: Column,
     years_employment: Column,
     has_insurance: Column,
-) -> Column:
-    """Default probability of an individual applicant."""
+) -> dict[str, list[Rule]]:
+    """The rules of an individual applicant's scorecard by factor, in the order they are added."""
     loan_to_income = _ratio(required_loan, monthly_income)
-    factors = [
-        [(age < 25, 0.10), (age > 55, 0.05)],
-        [(loan_to_income > 10, 0.20), (loan_to_income > 5, 0.10), (loan_to_income < 2, -0.05)],
-        [(missed_payment == "Yes, multiple times", 0.25), (missed_payment == "Yes, once or twice", 0.12)],
-        [(existing_loan == "Yes, heavy burden", 0.15), (existing_loan == "Yes, manageable", 0.05)],
-        [(years_employment < 1, 0.15), (years_employment < 3, 0.05), (years_employment >= 5, -0.05)],
-        [(has_insurance, -0.05)],
-    ]
-    return _scorecard(0.15, factors)
-
-
-def msme_risk(
+    return {
+        "age": [(age < 25, 0.10), (age > 55, 0.05)],
+        "loan_to_income": [(loan_to_income > 10, 0.20), (loan_to_income > 5, 0.10), (loan_to_income < 2, -0.05)],
+        "missed_payment": [(missed_payment == "Yes, multiple times", 0.25), (missed_payment == "Yes, once or twice", 0.12)],
+        "existing_loan": [(existing_loan == "Yes, heavy burden", 0.15), (existing_loan == "Yes, manageable", 0.05)],
+        "years_employment": [(years_employment < 1, 0.15), (years_employment < 3, 0.05), (years_employment >= 5, -0.05)],
+        "has_insurance": [(has_insurance, -0.05)],
+    }
+
+
+def individual_risk(*answers: Column) -> Column:
+    """Default probability of an individual applicant; takes the answers of ``individual_factors``."""
+    return _scorecard(0.15, individual_factors(*answers).values())
+
+
+def msme_factors(
     business_age: Column,
     gst_registered: Column,
     monthly_revenue: Column,
@@ -76,23 +80,37 @@ def msme_risk(
     existing_loan: Column,
     years_employment: Column,
     has_insurance: Column,
-) -> Column:
-    """Default probability of a small business (MSME) applicant.
+) -> dict[str, list[Rule]]:
+    """The rules of a small business (MSME) applicant's scorecard by factor, in the order they are added."""
+    loan_to_revenue = _ratio(required_loan, monthly_revenue)
+    return {
+        "business_age": [(business_age < 1, 0.20), (business_age < 3, 0.10), (business_age >= 5, -0.08)],
+        "gst_registered": [(~gst_registered, 0.12)],
+        "loan_to_revenue": [(loan_to_revenue > 12, 0.20), (loan_to_revenue > 6, 0.10), (loan_to_revenue < 2, -0.05)],
+        "profit_margin_pct": [(profit_margin_pct < 5, 0.15), (profit_margin_pct < 15, 0.05), (profit_margin_pct >= 25, -0.08)],
+        "missed_payment": [(missed_payment == "Yes, multiple times", 0.20), (missed_payment == "Yes, once or twice", 0.10)],
+        "existing_loan": [(existing_loan == "Yes, heavy burden", 0.12), (existing_loan == "Yes, manageable", 0.04)],
+        "years_employment": [(years_employment < 1, 0.08), (years_employment >= 5, -0.04)],
+        "has_insurance": [(has_insurance, -0.05)],
+    }
+
+
+def msme_risk(*answers: Column) -> Column:
+    """Default probability of a small business (MSME) applicant; takes the answers of ``msme_factors``.
 
     The owner's age and income do not enter this scorecard.
     """
-    loan_to_revenue = _ratio(required_loan, monthly_revenue)
-    factors = [
-        [(business_age < 1, 0.20), (business_age < 3, 0.10), (business_age >= 5, -0.08)],
-        [(~gst_registered, 0.12)],
-        [(loan_to_revenue > 12, 0.20), (loan_to_revenue > 6, 0.10), (loan_to_revenue < 2, -0.05)],
-        [(profit_margin_pct < 5, 0.15), (profit_margin_pct < 15, 0.05), (profit_margin_pct >= 25, -0.08)],
-        [(missed_payment == "Yes, multiple times", 0.20), (missed_payment == "Yes, once or twice", 0.10)],
-        [(existing_loan == "Yes, heavy burden", 0.12), (existing_loan == "Yes, manageable", 0.04)],
-        [(years_employment < 1, 0.08), (years_employment >= 5, -0.04)],
-        [(has_insurance, -0.05)],
-    ]
-    return _scorecard(0.20, factors)
+    return _scorecard(0.20, msme_factors(*answers).values())
+
+
+def raising_factors(factors: Mapping[str, Sequence[Rule]]) -> Column:
+    """Array of (factor, adjustment) that raise the probability, strongest first, ties in scorecard order."""
+    each = F.array(*[
+        F.struct((-_first_match(rules)).alias("lowers"), F.lit(place).alias("place"), F.lit(factor).alias("factor"))
+        for place, (factor, rules) in enumerate(factors.items())
+    ])
+    raising = F.array_sort(F.filter(each, lambda f: f["lowers"] < 0))
+    return F.transform(raising, lambda f: F.struct(f["factor"].alias("factor"), (-f["lowers"]).alias("adjustment")))
 
 
 def credit_score(probability: Column) -> Column:

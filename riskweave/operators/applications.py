@@ -23,20 +23,33 @@ def deduplicate(applications: DataFrame) -> DataFrame:
     return applications.dropDuplicates(["application_id"])
 
 
+# The answers each scorecard looks at, in the order its function takes them.
+INDIVIDUAL_ANSWERS = (
+    "age", "monthly_income", "required_loan", "missed_payment", "existing_loan", "years_employment", "has_insurance",
+)
+MSME_ANSWERS = (
+    "business_age", "gst_registered", "monthly_revenue", "profit_margin_pct", "required_loan", "missed_payment",
+    "existing_loan", "years_employment", "has_insurance",
+)
+
+
+def _by_type(individual: Column, business: Column) -> Column:
+    kind = F.col("applicant_type")
+    return F.when(kind == "Individual", individual).when(kind == "MSME", business)
+
+
 def scorecard_probability() -> Column:
     """The scorecard that matches the applicant type; null for any other type."""
-    c = F.col
-    individual = sc.individual_risk(
-        c("age"), c("monthly_income"), c("required_loan"), c("missed_payment"),
-        c("existing_loan"), c("years_employment"), c("has_insurance"),
-    )
-    business = sc.msme_risk(
-        c("business_age"), c("gst_registered"), c("monthly_revenue"), c("profit_margin_pct"),
-        c("required_loan"), c("missed_payment"), c("existing_loan"), c("years_employment"),
-        c("has_insurance"),
+    return _by_type(
+        sc.individual_risk(*map(F.col, INDIVIDUAL_ANSWERS)), sc.msme_risk(*map(F.col, MSME_ANSWERS))
     )
-    return F.when(c("applicant_type") == "Individual", individual).when(
-        c("applicant_type") == "MSME", business
+
+
+def scorecard_reasons() -> Column:
+    """Array of (factor, adjustment): what raised the applicant's scorecard probability, strongest first."""
+    return _by_type(
+        sc.raising_factors(sc.individual_factors(*map(F.col, INDIVIDUAL_ANSWERS))),
+        sc.raising_factors(sc.msme_factors(*map(F.col, MSME_ANSWERS))),
     )
 
 
@@ -72,13 +85,13 @@ def evaluate(applications: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFram
     return out.select(*EVALUATION_COLUMNS, *extra)
 
 
-def proxy_features(accepted: DataFrame) -> DataFrame:
-    """(application_id, 14 model features as doubles) for accepted applications."""
+def proxy_features(accepted: DataFrame, keep: tuple[str, ...] = ("application_id",)) -> DataFrame:
+    """(keep..., 14 model features as doubles) for accepted applications."""
     feats = applicant_proxy_features(
         F.col("age"), F.col("monthly_income"), F.col("required_loan"),
         F.col("missed_payment"), F.col("existing_loan"),
     )
-    return accepted.select("application_id", *[feats[f].alias(f) for f in MODEL_FEATURES])
+    return accepted.select(*keep, *[feats[f].alias(f) for f in MODEL_FEATURES])
 
 
 # Report detail fields, in print order, for each applicant type.

@@ -62,6 +62,15 @@ def prepare_training(raw: DataFrame, caps: Mapping[str, float] | None = None) ->
     return prepared.select("id", "label", *MODEL_FEATURES), caps
 
 
+def refit_caps(history: DataFrame) -> dict:
+    """Caps for a scoring batch: refitted on the clipped adult rows of the borrower history.
+
+    Reads only the five columns that decide them.
+    """
+    complete = drop_incomplete(history.select(*CAPPED_COLUMNS, "age", "dependents"))
+    return fit_caps(filter_adults(apply_caps(complete, fit_caps(complete))))
+
+
 def cleaning_audit(raw: DataFrame, caps: Mapping[str, float]) -> DataFrame:
     """Rows each preparation step drops or clips, one row per step, in step order."""
     income, deps = F.col("monthly_income"), F.col("dependents")

@@ -8,11 +8,13 @@ quantile is found by narrowing:
    (``percentile_approx``, a mergeable sketch with a bounded rank error);
 2. the grid gives a bracket [lo, hi] around the wanted ranks; one counting pass
    checks that the bracket really holds them (and widens it if not);
-3. if the bracket still holds too many rows, steps 1-2 repeat inside it;
-4. the few rows inside the bracket are ranked exactly with a window.
+3. if the bracket still holds too many rows, steps 1-2 repeat inside it, until
+   only rows tied at the wanted value are too many;
+4. the rows inside the bracket are counted per distinct value, and the few
+   distinct values are ranked exactly with a window.
 
 Every pass is a map-side-combined aggregation or a filtered scan, so no task
-ever holds more than ``bracket_rows`` values of a group. The answer matches
+ever ranks more than the distinct values of a bracket. The answer matches
 the linear interpolation at position q*(n-1) of the sorted values, counting
 from 0 (the common "linear" definition), with repeated values counted.
 """
@@ -131,17 +133,20 @@ def grouped_quantiles(
         if not progressed:
             break
 
-    ranked = current.withColumn(
-        "r", F.row_number().over(Window.partitionBy("g").orderBy("v")) - 1
-    )
+    # However many rows tie, the window sees one row per distinct value.
+    distinct = current.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    ranked = distinct.withColumn("end", F.sum("n").over(Window.partitionBy("g").orderBy("v")))
     wanted = F.lit(False)
     for g in n_of:
-        k1, k2 = need[g][0] - offset[g], need[g][1] - offset[g]
-        wanted = wanted | ((F.col("g") == F.lit(g)) & F.col("r").isin(k1, k2))
-    picked = ranked.where(wanted).select("g", "r", "v").collect()
+        for k in {need[g][0] - offset[g], need[g][1] - offset[g]}:
+            holds = (F.col("end") - F.col("n") <= k) & (F.lit(k) < F.col("end"))
+            wanted = wanted | ((F.col("g") == F.lit(g)) & holds)
     found: dict = {}
-    for row in picked:
-        found.setdefault(row["g"], {})[row["r"] + offset[row["g"]]] = row["v"]
+    for row in ranked.where(wanted).collect():
+        g = row["g"]
+        for k in need[g]:
+            if row["end"] - row["n"] <= k - offset[g] < row["end"]:
+                found.setdefault(g, {})[k] = row["v"]
     out = {}
     for g, (k1, k2) in need.items():
         out[g] = _lerp(found[g][k1], found[g][k2], frac[g])

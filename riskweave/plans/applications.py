@@ -20,8 +20,9 @@ from pyspark.sql.window import Window
 
 from riskweave.functions.scorecard import verdict_text
 from riskweave.operators import applications as ops
+from riskweave.operators.quantiles import grouped_quantiles
 from riskweave.operators.validation import failed_fields, normalize_pan as pan_columns, with_validation
-from riskweave.session import source_dir
+from riskweave.session import cut_lineage, source_dir
 from riskweave.sources import snapshots
 from riskweave.sources.tables import read_applications, table_path
 from riskweave.schema import APPLICATION_SCHEMA, DETAILS_TYPE
@@ -315,3 +316,81 @@ def repeat_applicant_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("first.probability").alias("first_probability"), F.col("last.probability").alias("last_probability"),
         (F.col("last.probability") - F.col("first.probability")).alias("change"),
     )
+
+
+def scorecard_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What raised the probability of each applicant judged high risk, strongest factor first."""
+    answers = tuple(dict.fromkeys(ops.INDIVIDUAL_ANSWERS + ops.MSME_ANSWERS))
+    refused = ops.evaluate(load_feed(spark, data_dir), keep=answers).where("decision = 'High Risk'")
+    reasons = refused.select("application_id", F.posexplode(ops.scorecard_reasons()).alias("place", "reason"))
+    return reasons.select("application_id", (F.col("place") + 1).alias("rank"), "reason.factor", "reason.adjustment")
+
+
+LATENESS_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many seconds after submission the feed receives applications, by channel.
+
+    Tells how much lateness a stream over the feed has to tolerate. Clock skew
+    makes some delays negative; they stay so.
+    """
+    delay = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) / F.lit(1e6)
+    group = F.coalesce(F.concat(F.lit("="), "channel"), F.lit(""))  # a missing channel is a group too
+    delays = cut_lineage(load_feed(spark, data_dir).select("channel", group.alias("g"), delay.alias("v")))
+    known = delays.where("v IS NOT NULL").select("g", "v")
+    quantiles = {name: grouped_quantiles(known, q) for name, q in LATENESS_QUANTILES.items()}
+    rows = [(g, *[quantiles[name][g] for name in quantiles]) for g in quantiles["p50"]]
+    table = spark.createDataFrame(rows, "g string, " + ", ".join(f"{name} double" for name in quantiles))
+    counts = delays.groupBy("g", "channel").agg(
+        F.count(F.lit(1)).alias("n_applications"), F.count_if(F.col("v") < 0).alias("n_negative"),
+        F.max("v").alias("max_delay"),
+    )
+    return counts.join(F.broadcast(table), "g", "left").select(
+        "channel", "n_applications", "n_negative", *quantiles, "max_delay"
+    )
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def loan_stacking_exposure(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """How many loans, and how much money, each applicant asked for in the ``days`` days up to each application.
+
+    The window is cut into whole days, which are summed per PAN and day first,
+    and its two ends: the applications of the same day up to this one, and
+    those of the first day from the same time of day on. So the rows of a PAN
+    shared by many people are spread over as many tasks as it has days.
+    """
+    micros = F.unix_micros("submitted_at")
+    accepted = cut_lineage(
+        with_validation(load_feed(spark, data_dir)).where("accepted").select(
+            "application_id", "pan_clean", "required_loan",
+            ((micros - F.pmod(micros, F.lit(DAY_MICROS))) / F.lit(DAY_MICROS)).cast("long").alias("day"),
+            F.pmod(micros, F.lit(DAY_MICROS)).alias("time"),
+        )
+    )
+    per_day = accepted.groupBy("pan_clean", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("required_loan").alias("money")
+    )
+    between = Window.partitionBy("pan_clean").orderBy("day").rangeBetween(1 - days, -1)
+    whole_days = per_day.select(
+        "pan_clean", "day", F.coalesce(F.sum("n").over(between), F.lit(0)).alias("n_between"),
+        F.coalesce(F.sum("money").over(between), F.lit(0.0)).alias("money_between"),
+    )
+    ends = accepted.withColumn("age", F.explode(F.array(F.lit(0), F.lit(days)))).withColumn(
+        "day", F.col("day") + F.col("age")
+    )
+    same_day = Window.partitionBy("pan_clean", "day")
+    upto = same_day.orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    since = same_day.orderBy(F.col("time").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own, first = F.col("age") == 0, F.col("age") == days
+
+    def total(value) -> "F.Column":
+        return F.sum(F.when(own, value).otherwise(0)).over(upto) + F.sum(F.when(first, value).otherwise(0)).over(since)
+
+    counted = ends.withColumns({"n_ends": total(F.lit(1)), "money_ends": total(F.col("required_loan"))}).where(own)
+    return counted.join(whole_days, ["pan_clean", "day"]).select(
+        "application_id", "pan_clean", (F.col("n_ends") + F.col("n_between")).alias("n_recent"),
+        (F.col("money_ends") + F.col("money_between")).alias("requested_recent"),
+    )

@@ -233,3 +233,17 @@ SELECT a.pan_clean, a.n_accepted, a.application_id AS first_application_id, b.ap
        b.probability - a.probability AS change
 FROM placed a JOIN placed b ON a.pan_clean = b.pan_clean AND a.place = 1 AND b.place = b.n_accepted AND b.n_accepted > 1
 """
+
+LATE_ARRIVALS_SQL = f"""
+WITH d AS (SELECT channel, (epoch_us(received_at) - epoch_us(submitted_at)) / 1e6 AS delay FROM ({DISTINCT_APPLICATIONS_SQL}))
+SELECT channel, count(*) AS n_applications, count(*) FILTER (delay < 0) AS n_negative,
+  quantile_cont(delay, 0.5) AS p50, quantile_cont(delay, 0.9) AS p90, quantile_cont(delay, 0.99) AS p99,
+  quantile_cont(delay, 0.999) AS p999, max(delay) AS max_delay
+FROM d GROUP BY channel
+"""
+
+LOAN_STACKING_SQL = f"""
+SELECT application_id, pan_clean, count(*) OVER recent AS n_recent, sum(required_loan) OVER recent AS requested_recent
+FROM (SELECT *, epoch_us(submitted_at) AS us FROM ({VALIDATED_APPLICATIONS_SQL}) WHERE reject_reason IS NULL)
+WINDOW recent AS (PARTITION BY pan_clean ORDER BY us RANGE BETWEEN 2592000000000 PRECEDING AND CURRENT ROW)
+"""

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from riskweave.operators import borrowers as ops
+from riskweave.operators.ordering import values_at
 from riskweave.operators.quantiles import approximate_column_quantiles
-from riskweave.schema import CAPPED_COLUMNS
-from riskweave.session import job_dir
+from riskweave.schema import CAPPED_COLUMNS, RAW_BORROWER_FEATURES
+from riskweave.sources.reuse import built_once
 from riskweave.sources.tables import read_borrowers, table_path
 
-log = logging.getLogger("riskweave")
+PREPARATION_VERSION = 1  # raise it when the preparation steps change, so that stored tables are built anew
 
 
 @dataclass
@@ -41,27 +42,49 @@ def _label_counts(df: DataFrame) -> dict:
     return {r["label"]: r["n"] for r in df.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def prepare(spark: SparkSession, data_dir: str, *, out: str | None = None) -> Preparation:
-    """Clean the borrower history, derive features and write the prepared table.
-
-    The prepared table is written once (below the shared folder unless
-    ``out`` is given) and read back, so every later step starts from stored
-    rows instead of re-running the cleaning.
-    """
+def _write_prepared(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """The prepared rows, then a report of row counts, label counts and caps."""
     raw = load_training(spark, data_dir)
     prepared, caps = ops.prepare_training(raw)
-    out = out or job_dir(spark, "prepared_training", fresh=True)
-    prepared.write.parquet(out)
-    table = spark.read.parquet(out)
-    raw_labels, prep_labels = _label_counts(raw), _label_counts(table)
-    result = Preparation(
-        table, caps, sum(raw_labels.values()), sum(prep_labels.values()), raw_labels, prep_labels
+    prepared.write.parquet(f"{folder}/rows")
+    counts = {"raw": _label_counts(raw), "prepared": _label_counts(spark.read.parquet(f"{folder}/rows"))}
+    report = [
+        (stage, "label", None if label is None else str(label), float(n))
+        for stage, labels in counts.items()
+        for label, n in labels.items()
+    ]
+    report += [(stage, "rows", None, float(sum(labels.values()))) for stage, labels in counts.items()]
+    report += [("prepared", "cap", column, cap) for column, cap in caps.items()]
+    spark.createDataFrame(report, "stage string, measure string, item string, value double").coalesce(
+        1
+    ).write.parquet(f"{folder}/report")
+
+
+def prepare(spark: SparkSession, data_dir: str) -> Preparation:
+    """The cleaned borrower history with derived features, stored once for all jobs.
+
+    The table and its report (row counts, label counts, caps) are written below
+    the shared folder when the history is new or has changed; later jobs read
+    them.
+    """
+    folder = built_once(
+        spark, f"prepared_training/{PREPARATION_VERSION}", [table_path(data_dir, "borrower_train")], "report",
+        lambda new: _write_prepared(spark, data_dir, new),
     )
-    log.info(
-        "borrowers: %d rows before cleaning %s, %d after %s",
-        result.raw_rows, raw_labels, result.prepared_rows, prep_labels,
+    report = spark.read.parquet(f"{folder}/report").collect()
+
+    def labels(stage: str) -> dict:
+        return {
+            None if r["item"] is None else int(r["item"]): int(r["value"])
+            for r in report
+            if (r["stage"], r["measure"]) == (stage, "label")
+        }
+
+    raw, kept = labels("raw"), labels("prepared")
+    caps = {r["item"]: r["value"] for r in report if r["measure"] == "cap"}
+    return Preparation(
+        spark.read.parquet(f"{folder}/rows"), caps, sum(raw.values()), sum(kept.values()), raw, kept
     )
-    return result
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +92,7 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(spark, data_dir).table
 
 
-def _caps_frame(spark: SparkSession, caps: dict) -> DataFrame:
+def caps_frame(spark: SparkSession, caps: dict) -> DataFrame:
     return spark.createDataFrame(
         [(c, float(caps[c]) if caps.get(c) is not None else None) for c in CAPPED_COLUMNS],
         "column_name string, cap double",
@@ -79,23 +102,18 @@ def _caps_frame(spark: SparkSession, caps: dict) -> DataFrame:
 def training_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """99th-percentile caps fitted on complete borrower rows, minors included."""
     complete = ops.drop_incomplete(load_training(spark, data_dir))
-    return _caps_frame(spark, ops.fit_caps(complete))
+    return caps_frame(spark, ops.fit_caps(complete))
 
 
 def approx_training_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched 99th-percentile caps: one pass, bounded memory, rank error ~n/10,000."""
     complete = ops.drop_incomplete(load_training(spark, data_dir))
-    return _caps_frame(spark, approximate_column_quantiles(complete, CAPPED_COLUMNS, ops.CAP_QUANTILE))
-
-
-def fit_scoring_caps(prepared: DataFrame) -> dict:
-    """Caps for a scoring batch: refitted on the prepared (clipped, adult) training rows."""
-    return ops.fit_caps(prepared)
+    return caps_frame(spark, approximate_column_quantiles(complete, CAPPED_COLUMNS, ops.CAP_QUANTILE))
 
 
 def scoring_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The caps a scoring batch is clipped at."""
-    return _caps_frame(spark, fit_scoring_caps(prepare(spark, data_dir).table))
+    return caps_frame(spark, ops.refit_caps(load_training(spark, data_dir)))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +141,8 @@ class BatchInputs:
     batch: DataFrame
 
 
-def batch_inputs(spark: SparkSession, data_dir: str, prepared: DataFrame | None = None) -> BatchInputs:
-    prepared = prepared if prepared is not None else prepare(spark, data_dir).table
-    caps = fit_scoring_caps(prepared)
+def batch_inputs(spark: SparkSession, data_dir: str) -> BatchInputs:
+    caps = ops.refit_caps(load_training(spark, data_dir))
     batch = load_batch(spark, data_dir)
     return BatchInputs(caps, ops.income_median(batch, caps), batch)
 
@@ -147,6 +164,37 @@ def batch_imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_batch_income_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched median of the batch's clipped incomes, for very large batches."""
-    caps = fit_scoring_caps(prepare(spark, data_dir).table)
+    caps = ops.refit_caps(load_training(spark, data_dir))
     median = ops.income_median(load_batch(spark, data_dir), caps, exact=False)
     return spark.range(1).select(F.lit(median).cast("double").alias("median_income"))
+
+
+def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index of each source feature between the borrower history and the batch.
+
+    Bins are cut at the tenths of the history's values; missing values form
+    a bin of their own. A share of 0 counts as 0.0001.
+    """
+    history, batch = load_training(spark, data_dir), load_batch(spark, data_dir)
+    known = history.agg(*[F.count(c).alias(c) for c in RAW_BORROWER_FEATURES]).first()
+    bins = []
+    for feature in RAW_BORROWER_FEATURES:
+        tenths = sorted({-(-k * known[feature] // 10) - 1 for k in range(1, 10)} - {-1})
+        edges = sorted({value for value, _ in values_at(history, feature, tenths).values()}) if tenths else []
+        below = sum((F.when(F.col(feature) > edge, 1).otherwise(0) for edge in edges), F.lit(0))
+        # -1 is the bin of missing values
+        bins.append(F.struct(F.lit(feature).alias("feature"), F.when(F.col(feature).isNull(), -1).otherwise(below).alias("bin")))
+
+    def counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.inline(F.array(*bins))).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias(name))
+
+    both = counts(history, "a").join(counts(batch, "b"), ["feature", "bin"], "full").fillna(0)
+    whole = Window.partitionBy("feature")  # at most eleven bins
+    shares = both.select("feature", "bin", *[F.try_divide(c, F.sum(c).over(whole)).alias(c) for c in ("a", "b")])
+    a, b = (F.when(F.col(c) > 0, F.col(c)).otherwise(0.0001) for c in ("a", "b"))
+    missing = F.col("bin") == -1
+    return shares.groupBy("feature").agg(
+        F.sum((b - a) * F.ln(b / a)).alias("psi"),
+        F.sum(F.when(missing, F.col("a")).otherwise(0.0)).alias("missing_train"),
+        F.sum(F.when(missing, F.col("b")).otherwise(0.0)).alias("missing_batch"),
+    )

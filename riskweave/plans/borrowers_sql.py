@@ -4,6 +4,8 @@ The constants read ``borrower_train``, ``borrower_batch`` and ``model_trees``.
 DuckDB's ``quantile_cont`` is the same linear interpolation at q*(n-1).
 """
 
+from riskweave.schema import RAW_BORROWER_FEATURES
+
 _FEATURES = (
     "utilization, age, late_30_59, debt_ratio, monthly_income, open_lines, late_90, "
     "real_estate_loans, late_60_89, dependents, total_late, delinquency_score, debt_to_income, "
@@ -156,3 +158,47 @@ SELECT auc, CASE WHEN auc >= 0.90 THEN 'Excellent' WHEN auc >= 0.80 THEN 'Good'
                  WHEN auc >= 0.70 THEN 'Fair' ELSE 'Poor' END AS verdict
 FROM ({ROC_AUC_SQL})
 """
+
+SCORE_GAINS_SQL = f"""
+WITH placed AS (
+  SELECT *, CAST(10 * (row_number() OVER (ORDER BY margin DESC, id) - 1) // count(*) OVER () + 1 AS INT) AS tenth
+  FROM ({ENSEMBLE_PREDICTIONS_SQL})
+),
+tenths AS (
+  SELECT tenth, count(*) AS n_rows, count(*) FILTER (label = 1) AS n_delinquent,
+    count(*) FILTER (label = 0) AS n_sound, min(probability) AS min_probability
+  FROM placed GROUP BY tenth
+),
+shares AS (
+  SELECT *, sum(n_delinquent) OVER w / sum(n_delinquent) OVER () AS captured,
+    sum(n_rows) OVER w / sum(n_rows) OVER () AS reached, sum(n_sound) OVER w / sum(n_sound) OVER () AS sound
+  FROM tenths WINDOW w AS (ORDER BY tenth)
+)
+SELECT tenth, n_rows, n_delinquent, n_delinquent / n_rows AS delinquency_rate, min_probability, captured,
+  captured / reached AS lift, captured - sound AS separation
+FROM shares
+"""
+
+_DRIFT_OF_FEATURE_SQL = """
+SELECT '{f}' AS feature, sum((b - a) * ln(b / a)) AS psi, coalesce(max(a0) FILTER (bin = -1), 0) AS missing_train,
+  coalesce(max(b0) FILTER (bin = -1), 0) AS missing_batch
+FROM (
+  SELECT bin, sum(t) / sum(sum(t)) OVER () AS a0, sum(1 - t) / sum(sum(1 - t)) OVER () AS b0,
+    CASE WHEN a0 > 0 THEN a0 ELSE 1e-4 END AS a, CASE WHEN b0 > 0 THEN b0 ELSE 1e-4 END AS b
+  FROM (
+    SELECT t, CASE WHEN v IS NULL THEN -1 ELSE (
+      SELECT count(*) FROM (
+        SELECT DISTINCT min(e) AS edge FROM (
+          SELECT e, count(*) OVER (ORDER BY e) AS upto, count(*) OVER () AS n
+          FROM (SELECT {f} AS e FROM borrower_train WHERE {f} IS NOT NULL AND NOT isnan(CAST({f} AS DOUBLE)))
+        ), range(1, 10) AS tenth(k) WHERE 10 * upto >= k * n GROUP BY k
+      ) WHERE edge < v) END AS bin
+    FROM (
+      SELECT 1 AS t, CASE WHEN NOT isnan(CAST({f} AS DOUBLE)) THEN {f} END AS v FROM borrower_train
+      UNION ALL SELECT 0, CASE WHEN NOT isnan(CAST({f} AS DOUBLE)) THEN {f} END FROM borrower_batch
+    )
+  ) GROUP BY bin
+)
+"""
+
+BATCH_DRIFT_SQL = "\nUNION ALL ".join(_DRIFT_OF_FEATURE_SQL.format(f=f) for f in RAW_BORROWER_FEATURES)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from riskweave.operators import metrics
 from riskweave.operators import trees as tree_ops
 from riskweave.operators.borrowers import prepare_batch
+from riskweave.operators.ordering import values_at
 from riskweave.plans.borrowers import batch_inputs, prepare
 from riskweave.session import job_dir, source_dir
 from riskweave.sources import snapshots
@@ -116,3 +118,42 @@ def score_borrower_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_borrower_batch_derive_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """As score_borrower_batch, deriving the four features after clipping and filling."""
     return _score_batch(spark, data_dir, True, "borrower_scores_derive_last")
+
+
+def score_gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of all delinquency each tenth of the borrowers holds, highest margins first, ties by smaller id.
+
+    Only the first row of each tenth is looked up; every row then finds its
+    tenth by comparing itself with those nine.
+    """
+    scored = _scored(spark, data_dir)
+    n = scored.count()
+    firsts = [p for p in (-(-k * n // 10) for k in range(1, 10)) if p < n]
+    margins = values_at(scored, "margin", sorted(set(firsts)), descending=True) if firsts else {}
+    tenth = F.lit(1)
+    for position in firsts:
+        margin, before = margins[position]
+        reached = F.col("margin") < margin
+        if position == before:
+            reached = reached | (F.col("margin") == margin)
+        else:
+            tied = scored.where(F.col("margin") == margin)
+            first_id, _ = values_at(tied, "id", [position - before])[position - before]
+            reached = reached | ((F.col("margin") == margin) & (F.col("id") >= first_id))
+        tenth = tenth + reached.cast("int")
+    tenths = scored.groupBy(tenth.alias("tenth")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label") == 1).alias("n_delinquent"),
+        F.count_if(F.col("label") == 0).alias("n_sound"), F.min("probability").alias("min_probability"),
+    )
+    everything = Window.partitionBy()  # ten rows
+    upto = everything.orderBy("tenth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def share(column: str):
+        return F.try_divide(F.sum(column).over(upto), F.sum(column).over(everything))
+
+    return tenths.select(
+        "tenth", "n_rows", "n_delinquent", (F.col("n_delinquent") / F.col("n_rows")).alias("delinquency_rate"),
+        "min_probability", share("n_delinquent").alias("captured"),
+        F.try_divide(share("n_delinquent"), share("n_rows")).alias("lift"),
+        (share("n_delinquent") - share("n_sound")).alias("separation"),
+    )

@@ -13,21 +13,27 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators import metrics, models
 from riskweave.operators import neighbors as nn
 from riskweave.operators import trees as tree_ops
-from riskweave.operators.borrowers import prepare_batch
+from riskweave.operators.borrowers import income_median, prepare_batch, refit_caps
 from riskweave.operators.sampling import smote, stratified_split
 from riskweave.operators.scaling import fit_standardization, standardize, stats_frame
-from riskweave.plans.borrowers import Preparation, batch_inputs, prepare
+from riskweave.plans.borrowers import (
+    PREPARATION_VERSION, Preparation, batch_inputs, caps_frame, load_batch, load_training, prepare,
+)
 from riskweave.plans.ensemble import load_ensemble, load_trees, predict, score, write_scores
 from riskweave.schema import CAPPED_COLUMNS, MODEL_FEATURES
-from riskweave.session import job_dir, source_dir
+from riskweave.session import cut_lineage, job_dir, source_dir
 from riskweave.sources import snapshots
+from riskweave.sources.reuse import built_once
+from riskweave.sources.tables import table_path
 
 log = logging.getLogger("riskweave")
 FEATURES = list(MODEL_FEATURES)
@@ -137,12 +143,8 @@ def _rf_scores(res: Resampled) -> DataFrame:
     return models.positive_probability(model, res.split.table.where(F.col("split") == "test"), FEATURES)
 
 
-def _gbt_model(res: Resampled, trees: int = 300):
-    return models.fit_boosted_trees(res.table, FEATURES, trees=trees)
-
-
-def _gbt_scores(res: Resampled, model=None) -> DataFrame:
-    model = model or _gbt_model(res)
+def _gbt_scores(spark: SparkSession, data_dir: str, res: Resampled, trees: int = 300) -> DataFrame:
+    model = GBTClassificationModel.load(f"{trained_model(spark, data_dir, trees, res)}/model")
     return models.positive_probability(model, res.split.table.where(F.col("split") == "test"), FEATURES)
 
 
@@ -170,7 +172,7 @@ def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees fitted on resampled rows, scored on the test rows."""
-    return _gbt_scores(resample(spark, data_dir))
+    return _gbt_scores(spark, data_dir, resample(spark, data_dir))
 
 
 def knn_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,22 +183,18 @@ def knn_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_NAMES = ("Logistic Regression", "Random Forest", "Boosted Trees", "KNN")
 
 
-def train_and_compare(spark: SparkSession, data_dir: str, *, model_path: str | None = None,
-                      boosted_trees: int = 300) -> DataFrame:
-    """Fit the four classifiers on the resampled split, compare held-out AUC, save the boosted model."""
+def train_and_compare_models(spark: SparkSession, data_dir: str, *, trees: int = 300) -> DataFrame:
+    """Held-out ROC AUC of the four classifiers; the boosted model is saved."""
     res = resample(spark, data_dir)
-    gbt = _gbt_model(res, boosted_trees)
-    model_path = model_path or source_dir(spark, "boosted_model", data_dir)
-    save_boosted(gbt, model_path)
     scored = {
         "Logistic Regression": _lr_scores(res),
         "Random Forest": _rf_scores(res),
-        "Boosted Trees": _gbt_scores(res, gbt),
+        "Boosted Trees": _gbt_scores(spark, data_dir, res, trees),
         "KNN": _knn_scores(res),
     }
     test_rows = sum(res.split.test_counts.values())
     results = None
-    for i, name in enumerate(MODEL_NAMES):
+    for name in MODEL_NAMES:
         auc = metrics.roc_auc(scored[name]).select(
             F.lit(name).alias("model"), "auc", metrics.auc_verdict(F.col("auc")).alias("verdict"),
             F.lit(test_rows).cast("long").alias("test_rows"),
@@ -207,52 +205,92 @@ def train_and_compare(spark: SparkSession, data_dir: str, *, model_path: str | N
     return spark.read.parquet(out)
 
 
-def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out ROC AUC of the four classifiers; the boosted model is saved."""
-    return train_and_compare(spark, data_dir)
+def save_boosted(model, folder: str, caps: dict | None = None) -> str:
+    """Save a fitted boosted model, its scoring caps and, last, its feature order; returns ``folder``."""
+    spark = SparkSession.getActiveSession()
+    model.write().save(f"{folder}/model")
+    caps_frame(spark, caps or {}).write.parquet(f"{folder}/caps")
+    spark.createDataFrame(list(enumerate(FEATURES)), "position int, feature string").write.parquet(
+        f"{folder}/features"
+    )
+    return folder
 
 
-def save_boosted(model, path: str) -> str:
-    """Save a fitted boosted model with its feature order, as the next version below ``path``."""
-    spark = SparkSession.getActiveSession()
-    order = spark.createDataFrame(list(enumerate(FEATURES)), "position int, feature string")
-    version = snapshots.write_next(spark, order, path)  # the feature order marks the version
-    model.write().save(f"{version}/model")
-    return version
+def trained_model(spark: SparkSession, data_dir: str, trees: int = 300, res: Resampled | None = None) -> str:
+    """Folder of the boosted model of this borrower history; it is trained and saved if no finished one exists."""
 
+    def train(folder: str) -> None:
+        model = models.fit_boosted_trees((res or resample(spark, data_dir)).table, FEATURES, trees=trees)
+        save_boosted(model, folder, refit_caps(load_training(spark, data_dir)))
 
-def load_or_train_boosted(spark: SparkSession, data_dir: str, path: str, *, trees: int = 300):
-    """The saved boosted model at ``path``, or a freshly trained and saved one."""
-    from pyspark.ml.classification import GBTClassificationModel
+    name = f"boosted_model/{PREPARATION_VERSION}-{trees}"
+    return built_once(spark, name, [table_path(data_dir, "borrower_train")], "features", train)
 
-    for number in reversed(snapshots.committed_snapshots(spark, path)):
-        version = snapshots.snapshot_path(path, number)
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version}/model/data/_SUCCESS")  # written last
-        fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(marker):
-            return GBTClassificationModel.load(f"{version}/model"), version
-    model = _gbt_model(resample(spark, data_dir), trees)
-    return model, save_boosted(model, path)
+
+def load_trained(spark: SparkSession, folder: str) -> tuple[DataFrame, tree_ops.TreeEnsemble, dict]:
+    """(node table, ensemble, scoring caps) of a saved boosted model."""
+    order = [r["feature"] for r in spark.read.parquet(f"{folder}/features").orderBy("position").collect()]
+    caps = {r["column_name"]: r["cap"] for r in spark.read.parquet(f"{folder}/caps").collect()}
+    nodes = models.boosted_node_table(spark, f"{folder}/model", order)
+    return nodes, tree_ops.TreeEnsemble.from_node_table(nodes, order), caps
 
 
 def train_and_save_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved boosted model, or train and save it; returns it as a node table."""
-    _, version = load_or_train_boosted(spark, data_dir, source_dir(spark, "boosted_model", data_dir))
-    return models.boosted_node_table(spark, f"{version}/model", FEATURES)
+    return load_trained(spark, trained_model(spark, data_dir))[0]
+
+
+def score_batch_with_trained_model(spark: SparkSession, data_dir: str, *, trees: int = 300) -> DataFrame:
+    """Every unlabelled borrower scored by the saved boosted model; writes Id,Probability CSV."""
+    _, ensemble, caps = load_trained(spark, trained_model(spark, data_dir, trees))
+    batch = load_batch(spark, data_dir)
+    rows = prepare_batch(batch, caps, income_median(batch, caps))
+    return write_scores(spark, score(rows, ensemble), source_dir(spark, "trained_model_scores", data_dir))
+
+
+def evaluate_trained_model(spark: SparkSession, data_dir: str, *, trees: int = 300) -> DataFrame:
+    """AUC, confusion matrix, class report and feature importances of the saved boosted model on the test rows."""
+    nodes, ensemble, _ = load_trained(spark, trained_model(spark, data_dir, trees))
+    test = split(spark, data_dir).table.where(F.col("split") == "test")
+    scored = cut_lineage(predict(test, ensemble))
+
+    def section(df: DataFrame, name: str, item, values: dict) -> DataFrame:
+        each = F.inline(F.array(*[
+            F.struct(F.lit(m).alias("measure"), v.cast("double").alias("value")) for m, v in values.items()
+        ]))
+        return df.select(F.lit(name).alias("section"), item.cast("string").alias("item"), each)
+
+    cells = metrics.confusion_matrix(scored)
+    per_actual = cells.groupBy("actual").agg(
+        *[F.sum(F.when(F.col("predicted") == p, F.col("n"))).alias(f"predicted_{p}") for p in (0, 1)]
+    )
+    report = metrics.classification_report(cells)
+    parts = [
+        section(metrics.roc_auc(scored), "auc", F.lit("test"), {"auc": F.col("auc")}),
+        section(per_actual, "confusion", F.col("actual"),
+                {m: F.col(m) for m in ("predicted_0", "predicted_1")}),
+        section(report, "report", F.col("name"),
+                {m: F.col(m) for m in ("precision", "recall", "f1", "support")}).where("value IS NOT NULL"),
+        section(tree_ops.feature_importance(nodes), "importance", F.col("feature"), {"gain": F.col("importance")}),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test rows of the split scored by the stored ensemble, with their metrics logged."""
-    sp = split(spark, data_dir)
-    test = sp.table.where(F.col("split") == "test")
-    scored = predict(test, load_ensemble(spark, data_dir))
-    out = job_dir(spark, "holdout_scores", fresh=True)
-    scored.write.parquet(out)
-    result = spark.read.parquet(out)
-    auc = metrics.roc_auc(result).first()
-    cells = {(r["actual"], r["predicted"]): r["n"] for r in metrics.confusion_matrix(result).collect()}
-    n_points = metrics.roc_curve(result).count()
-    log.info("holdout: auc %.6f, %d ROC points, confusion %s", auc["auc"] or float("nan"), n_points, cells)
+    """The test rows of the split scored by the stored ensemble.
+
+    Their ROC points, AUC and confusion counts are published as tables of
+    the same names below the job's output folder, beside the scores.
+    """
+    test = split(spark, data_dir).table.where(F.col("split") == "test")
+    out = source_dir(spark, "holdout_evaluation", data_dir)
+    result = spark.read.parquet(
+        snapshots.write_next(spark, predict(test, load_ensemble(spark, data_dir)), f"{out}/scores")
+    )
+    for name, measure in {
+        "roc_points": metrics.roc_curve, "auc": metrics.roc_auc, "confusion": metrics.confusion_matrix
+    }.items():
+        snapshots.write_next(spark, measure(result), f"{out}/{name}")
     return result
 
 
@@ -260,7 +298,7 @@ def knn_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch borrower scored by its 15 nearest prepared borrowers (exact, all pairs)."""
     prep = prepare(spark, data_dir)
     stats = fit_standardization(prep.table, FEATURES)
-    inputs = batch_inputs(spark, data_dir, prep.table)
+    inputs = batch_inputs(spark, data_dir)
     batch = prepare_batch(inputs.batch, inputs.caps, inputs.income_fill, derive_last=True)
     refs = standardize(prep.table, stats).select("id", "label", F.array(*FEATURES).alias("x"))
     queries = standardize(batch, stats).select("id", F.array(*FEATURES).alias("x"))
@@ -276,7 +314,7 @@ def knn_score_batch_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch borrowers scored by 15 approximate nearest neighbours (clustered search)."""
     prep = prepare(spark, data_dir)
     stats = fit_standardization(prep.table, FEATURES)
-    inputs = batch_inputs(spark, data_dir, prep.table)
+    inputs = batch_inputs(spark, data_dir)
     batch = prepare_batch(inputs.batch, inputs.caps, inputs.income_fill, derive_last=True)
     refs = standardize(prep.table, stats).select("id", "label", F.array(*FEATURES).alias("x"))
     queries = standardize(batch, stats).select("id", F.array(*FEATURES).alias("x"))
@@ -323,8 +361,6 @@ def persist_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = source_dir(spark, "model_store", data_dir)
     save_model_store(spark, load_trees(spark, data_dir), inputs.caps, path)
     ensemble, caps = load_model_store(spark, path)
-    from riskweave.operators.borrowers import income_median
-
     fill = income_median(inputs.batch, caps)
     rows = prepare_batch(inputs.batch, caps, fill)
     return write_scores(spark, score(rows, ensemble), source_dir(spark, "reloaded_model_scores", data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,6 +33,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared folder, so that what led to it is not computed again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, name: str, *, fresh: bool = False) -> str:
     """A folder for one job's tables below the shared folder.
 

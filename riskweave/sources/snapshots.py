@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 _PREFIX = "snapshot="
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
 
@@ -31,7 +31,7 @@ def committed_snapshots(spark: SparkSession, path: str, marker: str = "_SUCCESS"
     A snapshot is finished when its ``marker`` file exists (by default the
     _SUCCESS file Spark writes last).
     """
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return []
     jvm = spark.sparkContext._jvm
@@ -82,7 +82,7 @@ def write_next(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parque
     earlier = committed_snapshots(spark, path)
     target = write_snapshot(df, path, earlier[-1] + 1 if earlier else 0, fmt, **options)
     for number in earlier:
-        fs, old = _fs(spark, snapshot_path(path, number))
+        fs, old = file_system(spark, snapshot_path(path, number))
         hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old.getParent(), f"_withdrawn-{number:012d}")
         fs.rename(old, hidden)
     return target

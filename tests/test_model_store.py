@@ -10,7 +10,7 @@ from riskweave.plans.ensemble import load_trees, predict
 
 def test_boosted_export_matches_mllib(spark, small_dir):
     res = TR.resample(spark, small_dir)
-    model = TR._gbt_model(res, trees=5)
+    model = models.fit_boosted_trees(res.table, TR.FEATURES, trees=5)
     version = TR.save_boosted(model, TR.job_dir(spark, "test_boosted", fresh=True))
     nodes = models.boosted_node_table(spark, f"{version}/model", TR.FEATURES)
     test = res.split.table.where("split = 'test'")

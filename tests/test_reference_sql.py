@@ -30,6 +30,10 @@ CASES = {
     "channel_reject_rates": (A.channel_reject_rates, ASQL.CHANNEL_REJECT_RATES_SQL, ["channel", "month", "reject_reason"]),
     "scorecard_threshold_sweep": (A.scorecard_threshold_sweep, ASQL.THRESHOLD_SWEEP_SQL, ["cutoff_percent", "decision"]),
     "repeat_applicant_drift": (A.repeat_applicant_drift, ASQL.REPEAT_APPLICANT_DRIFT_SQL, ["pan_clean"]),
+    "late_arrival_profile": (A.late_arrival_profile, ASQL.LATE_ARRIVALS_SQL, ["channel"]),
+    "loan_stacking_exposure": (A.loan_stacking_exposure, ASQL.LOAN_STACKING_SQL, ["application_id"]),
+    "score_gains_table": (E.score_gains_table, BSQL.SCORE_GAINS_SQL, ["tenth"]),
+    "batch_drift_report": (B.batch_drift_report, BSQL.BATCH_DRIFT_SQL, ["feature"]),
     "training_caps": (B.training_caps, BSQL.TRAINING_CAPS_SQL, ["column_name"]),
     "prepare_training_table": (B.prepare_training_table, BSQL.PREPARED_BORROWERS_SQL, ["id"]),
     "scoring_caps": (B.scoring_caps, BSQL.SCORING_CAPS_SQL, ["column_name"]),

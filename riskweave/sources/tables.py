@@ -87,6 +87,15 @@ def read_borrowers_csv(spark: SparkSession, path: str) -> DataFrame:
     return _typed(renamed, BORROWER_SCHEMA)
 
 
+def import_borrower_files(spark: SparkSession, labelled_path: str, unlabelled_path: str) -> DataFrame:
+    """Labelled and unlabelled borrower CSV files as one typed table; ``dataset`` is 'train' or 'batch'."""
+    train = read_borrowers_csv(spark, labelled_path)
+    batch = read_borrowers_csv(spark, unlabelled_path).withColumn("label", F.lit(None).cast("int"))
+    return train.select(F.lit("train").alias("dataset"), "*").unionByName(
+        batch.select(F.lit("batch").alias("dataset"), "*")
+    )
+
+
 def read_applications(spark: SparkSession, path: str) -> DataFrame:
     """The application feed with its declared schema."""
     return _typed(spark.read.schema(APPLICATION_SCHEMA).parquet(path), APPLICATION_SCHEMA)

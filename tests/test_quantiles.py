@@ -23,3 +23,10 @@ def test_single_value_and_empty(spark):
     df = spark.createDataFrame([(1.5, None)], "a double, b double")
     got = Q.column_quantiles(df, ["a", "b"], 0.99)
     assert got == {"a": 1.5}
+
+
+def test_values_tied_at_the_wanted_rank(spark):
+    values = np.r_[np.full(9000, 7.0), np.arange(500) / 100, 8 + np.arange(500) / 100]
+    df = spark.createDataFrame([(float(v),) for v in values], "a double")
+    for q in (0.02, 0.05, 0.5, 0.95, 0.99):
+        assert Q.column_quantiles(df, ["a"], q, bracket_rows=100)["a"] == pytest.approx(np.quantile(values, q), rel=1e-12)

@@ -120,11 +120,27 @@ def test_model_and_scorecard_side_by_side(spark, small_dir):
     card = card.set_index("application_id").loc[got.application_id]
     assert len(card) == len(got) and (card.probability.to_numpy() == got.scorecard_probability.to_numpy()).all()
     steps = explain.explain_applicants(spark, small_dir).toPandas()
-    last = steps.sort_values("step").groupby("application_id").running_total.last().loc[got.application_id]
+    last = steps.sort_values("rank").groupby("application_id").running_total.last().loc[got.application_id]
     assert np.allclose(1 / (1 + np.exp(-last)), got.model_probability, rtol=1e-9)
     assert (got.agree == (got.scorecard_decision == got.model_decision)).all()
 
 
+def test_neighbour_votes_for_the_batch(spark, small_dir):
+    history = borrowers.prepare_training_table(spark, small_dir).toPandas()
+    x, batch = history[list(MODEL_FEATURES)], prepared_batch(small_dir, True)
+    mean, deviation = x.mean(), x.std(ddof=0)
+    x, q = ((t[list(MODEL_FEATURES)] - mean) / deviation for t in (x, batch))
+    distance = np.sqrt(((q.to_numpy(float)[:, None, :] - x.to_numpy(float)[None, :, :]) ** 2).sum(axis=2))
+    nearest = np.argsort(distance, axis=1, kind="stable")[:, :15]
+    d, label = np.take_along_axis(distance, nearest, 1), history.label.to_numpy()[nearest]
+    far = d.min(axis=1) > 1e-6
+    want = (label / np.maximum(d, 1e-12)).sum(1) / (1 / np.maximum(d, 1e-12)).sum(1)
+    got = training.knn_score_batch(spark, small_dir).toPandas().set_index("Id").Probability.loc[batch.index]
+    assert np.allclose(got[far], want[far], atol=1e-9)
+    near = training.knn_score_batch_approx(spark, small_dir).toPandas().set_index("Id").Probability
+    assert len(near) == len(batch) and np.abs(near.loc[batch.index] - got).mean() < 0.03
+
+
 def test_factors_that_raise_a_probability(spark):
     answers = spark.createDataFrame(
         [(22, 1000.0, 20_000.0, "Yes, once or twice", "Yes, manageable", 0, True)],  # made up for the test

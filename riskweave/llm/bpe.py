@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ LONG_PIECE = 512
 CELLS_AT_ONCE = 131_072
 CHARS_AT_ONCE = 4_000_000
 CHUNKS_KEPT = 400_000
+ENDS_OF_WORDS = frozenset(".,;:!?")
 _BEFORE_SPACE_OR_END = re.compile(r" (?:\s|\Z)")
 
 
@@ -195,11 +197,19 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers the chunks it has seen, up to a bounded number.
 
     ``chunks_of`` cuts a text where no merge can reach across; ``pieces_of``
-    splits one chunk into the pieces that are merged separately.
+    splits one chunk into the pieces that are merged separately, which are
+    chunks too; ``text_of`` gives the text of such a piece. A chunk of letters
+    only is one piece.
     """
 
-    def __init__(self, table: dict, chunks_of: Callable[[str], list], pieces_of: Callable[..., list[str]]):
-        self.table, self.chunks_of, self.pieces_of = table, chunks_of, pieces_of
+    def __init__(
+        self,
+        table: dict,
+        chunks_of: Callable[[str], list],
+        pieces_of: Callable[..., list],
+        text_of: Callable[..., str] = str,
+    ):
+        self.table, self.chunks_of, self.pieces_of, self.text_of = table, chunks_of, pieces_of, text_of
         self.known: dict = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -218,12 +228,16 @@ class ChunkEncoder:
         seen = set().union(*rows)
         if len(self.known) + len(seen) > CHUNKS_KEPT:
             self.known = {chunk: self.known[chunk] for chunk in seen if chunk in self.known}
-        pieces = {chunk: self.pieces_of(chunk) for chunk in seen.difference(self.known)}
-        distinct = list({piece for found in pieces.values() for piece in found})
-        ids = dict(zip(distinct, encode_pieces(self.table, [p.encode() for p in distinct])))
-        for chunk, found in pieces.items():
-            self.known[chunk] = ids[found[0]] if len(found) == 1 else b"".join(map(ids.__getitem__, found))
-        return [b"".join(map(self.known.__getitem__, row)) for row in rows]
+        known = self.known
+        fresh = seen.difference(known)
+        mixed = {chunk: self.pieces_of(chunk) for chunk in fresh if isinstance(chunk, tuple) or not chunk.isalpha()}
+        fresh.difference_update(mixed)
+        fresh.update(*mixed.values())
+        pieces = list(fresh.difference(known))
+        known.update(zip(pieces, encode_pieces(self.table, [self.text_of(piece).encode() for piece in pieces])))
+        for chunk, found in mixed.items():
+            known[chunk] = b"".join(map(known.__getitem__, found))
+        return [b"".join(map(known.__getitem__, row)) for row in rows]
 
 
 def spaced_chunks(text: str) -> list:
@@ -233,6 +247,16 @@ def spaced_chunks(text: str) -> list:
     return chunks
 
 
+def is_word_and_mark(chunk: str) -> bool:
+    """Whether a chunk is letters and one punctuation mark, which are a piece each; spares the slower pattern."""
+    return chunk[-1:] in ENDS_OF_WORDS and chunk[:-1].isalpha()
+
+
+def spaced_text(chunk: str | tuple[str]) -> str:
+    """The text that a chunk of ``spaced_chunks`` stands for."""
+    return chunk[0] if isinstance(chunk, tuple) else " " + chunk
+
+
 def id_lists(encoded: list[bytes]) -> pa.Array:
     """array<int> values from encoded ids."""
     ends = np.cumsum([0, *(len(e) // 4 for e in encoded)])
@@ -251,12 +275,12 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split = regex.compile(SPLIT_PATTERN).findall
 
-        def pieces_of(chunk) -> list[str]:
-            if isinstance(chunk, tuple):
-                return split(chunk[0])
-            return [" " + chunk] if chunk.isalpha() else split(" " + chunk)
+        def pieces_of(chunk: str | tuple[str]) -> list:
+            if isinstance(chunk, str) and is_word_and_mark(chunk):
+                return [chunk[:-1], (chunk[-1],)]
+            return [piece[1:] if piece[0] == " " else (piece,) for piece in split(spaced_text(chunk))]
 
-        encoder = ChunkEncoder(shared.value, spaced_chunks, pieces_of)
+        encoder = ChunkEncoder(shared.value, spaced_chunks, pieces_of, spaced_text)
         for batch in texts:
             yield id_lists([ids for some in texts_of(batch) for ids in encoder.encode(some)])
 
@@ -272,9 +296,14 @@ def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("binary")
     def text(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of = shared.value.__getitem__
+        known = pa.array(shared.value, pa.large_binary())
         for batch in lists:
-            found = (row.values for row in batch)
-            yield pa.array([b"" if v is None else b"".join(map(of, v.to_pylist())) for v in found], pa.binary())
+            # The tokens taken one after the other are the texts' bytes; only the places where a text ends are new.
+            ids = batch.flatten()
+            taken = known.take(ids)
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(batch), 0).to_pylist()])
+            places = np.frombuffer(taken.buffers()[1], np.int64)[taken.offset :][ends]
+            offsets = pa.py_buffer(places.astype(np.int32))
+            yield pa.Array.from_buffers(pa.binary(), len(batch), [None, offsets, taken.buffers()[2]])
 
     return text(ids)

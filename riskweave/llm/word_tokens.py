@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from functools import cached_property
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-from riskweave.llm.bpe import ChunkEncoder, merge_table
+from riskweave.llm.bpe import ChunkEncoder, is_word_and_mark, merge_table
 from riskweave.operators.kernels import ship_by_value
 
 ship_by_value(__name__)
@@ -35,9 +36,18 @@ class WordTokenizer:
         letters = byte_letters()
         table = merge_table(pairs, [vocab[c] for c in letters], [vocab[c + end] for c in letters])
         split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.encoder = ChunkEncoder(table, self._chunks, lambda chunk: [chunk] if chunk.isalpha() else split(chunk))
+
+        def pieces_of(chunk: str) -> list[str]:
+            return [chunk[:-1], chunk[-1]] if is_word_and_mark(chunk) else split(chunk)
+
+        self.encoder = ChunkEncoder(table, self._chunks, pieces_of)
         self.special = [t["content"] for t in parts["added_tokens"]]
-        self.library = Tokenizer.from_str(definition)
+        self.definition = definition
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizer itself, for the rare texts that spell out a special token."""
+        return Tokenizer.from_str(self.definition)
 
     @staticmethod
     def _chunks(text: str) -> list[str]:

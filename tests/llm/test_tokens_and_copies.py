@@ -15,6 +15,7 @@ TEXTS = [
     None, "", " ", "a", "  two  spaces \n and\tlines \r\n\r\n end ", "it's we'll 'S 12345 ½² x y\x1cz \x85 q",
     "ΣΑΣ ΟΔΟΣ İstanbul ǅ été ﬁ", "日本語 текст العربية 🙂🙂👩‍👩‍👧", "don't<|endoftext|>stop <|x", "a" * 3000,
     "word " * 2000, "!" * 700 + " ?", "​﻿ zero", " \x1c a  \n b", "tab\t\t tab", "1 2 3 4.5,6",
+    "End. Here, there; ends? yes! a. . ,b",
 ]
 
 
@@ -41,6 +42,13 @@ def test_byte_pair_ids_and_round_trip(spark, texts, tokenizer_dir):
         assert bytes(row.back) == (row.text or "").encode()
 
 
+def test_decoding_nothing_and_null(spark, tokenizer_dir):
+    ranks = bpe.read_ranks(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    df = spark.createDataFrame([(0, None), (1, []), (2, [ranks[b"a"], ranks[b" the"]]), (3, None)], "id int, ids array<int>")
+    rows = df.coalesce(1).select("id", bpe.decode(spark, F.col("ids"), ranks).alias("text")).collect()
+    assert {r.id: bytes(r.text) for r in rows} == {0: b"", 1: b"", 2: b"a the", 3: b""}
+
+
 def test_long_and_short_pieces_merge_alike(tokenizer_dir):
     table = bpe.rank_merges(bpe.read_ranks(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")))
     rng = np.random.default_rng(0)

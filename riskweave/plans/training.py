@@ -152,10 +152,7 @@ def _knn_scores(res: Resampled, k: int = 15) -> DataFrame:
     train, test = _scaled_sides(res)
     refs = train.select("id", "label", F.array(*FEATURES).alias("x"))
     queries = test.select("id", F.array(*FEATURES).alias("x"))
-    neighbours = nn.nearest_neighbours(
-        queries, refs, k, query_id="id", reference_id="id", carry=("label",),
-        reference_rows=sum(res.counts.values()),
-    )
+    neighbours = nn.nearest_neighbours(queries, refs, k, query_id="id", reference_id="id", carry=("label",))
     votes = nn.inverse_distance_vote(neighbours)
     return test.select("id", "label").join(votes.withColumnRenamed("qid", "id"), "id")
 
@@ -295,17 +292,14 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch borrower scored by its 15 nearest prepared borrowers (exact, all pairs)."""
+    """Every batch borrower scored by its 15 nearest prepared borrowers (exact)."""
     prep = prepare(spark, data_dir)
     stats = fit_standardization(prep.table, FEATURES)
     inputs = batch_inputs(spark, data_dir)
     batch = prepare_batch(inputs.batch, inputs.caps, inputs.income_fill, derive_last=True)
     refs = standardize(prep.table, stats).select("id", "label", F.array(*FEATURES).alias("x"))
     queries = standardize(batch, stats).select("id", F.array(*FEATURES).alias("x"))
-    neighbours = nn.nearest_neighbours(
-        queries, refs, 15, query_id="id", reference_id="id", carry=("label",),
-        reference_rows=prep.prepared_rows,
-    )
+    neighbours = nn.nearest_neighbours(queries, refs, 15, query_id="id", reference_id="id", carry=("label",))
     votes = nn.inverse_distance_vote(neighbours)
     return votes.select(F.col("qid").alias("Id"), F.col("probability").alias("Probability"))
 

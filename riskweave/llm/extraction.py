@@ -40,8 +40,9 @@ TAG = re.compile(
     r"""|</?[a-z][^>]*+>""",
     re.S | re.I,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""\shidden\b|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"']++)))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+MOST = 2 / 3  # share of the text that no surroundings have, whatever they are called
 
 # Elements that hold no other elements.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -54,9 +55,9 @@ BLOCKS = {
 }
 # Elements whose text is an article's own wherever it is repeated.
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dd", "dt", "td", "th", "figcaption"}
-# Elements that are never part of the main text.
+# Elements that are never part of the main text. (A form may be around the whole page, so it counts as a name.)
 ASIDE = {
-    "aside", "button", "canvas", "dialog", "footer", "form", "head", "label", "menu", "nav", "object", "option",
+    "aside", "button", "canvas", "dialog", "footer", "head", "label", "menu", "nav", "object", "option",
     "select", "title",
 }
 # Words in class, id and role names of such parts.
@@ -71,10 +72,10 @@ ASIDE_NAMES = {
 
 
 class Element:
-    __slots__ = ("tag", "path", "parent", "aside", "header")
+    __slots__ = ("tag", "path", "parent", "aside", "named", "header")
 
-    def __init__(self, tag: str, label: str, parent: Element | None, aside: bool):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, label: str, parent: Element | None, aside: bool, named: bool = False):
+        self.tag, self.parent, self.named = tag, parent, named
         self.path = xxhash.xxh64_intdigest(f"{parent.path if parent else 0}>{label}")
         self.aside = aside or (parent is not None and parent.aside)
         self.header = tag == "header" or (parent is not None and parent.header)
@@ -116,12 +117,15 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[Element, int, str]]]
                     break
                 if stack[at].tag in BLOCKS:
                     break
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4])).lower() if m[4] else ""
-        aside = tag in ASIDE or (
-            bool(names) and tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-        )
-        hidden = bool(m[4]) and HIDDEN.search(m[4]) is not None
-        stack.append(Element(tag, f"{tag} {re.sub(r'[0-9]+', '0', names)}", stack[-1], aside or hidden))
+        has = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(m[4])} if m[4] else {}
+        names = " ".join(has[x] for x in ("class", "id", "role") if x in has).lower()
+        aside, named = tag in ASIDE, False
+        if tag not in ("html", "body"):  # scripts show a page that starts hidden
+            aside = aside or "hidden" in has or NOT_SHOWN.search(has.get("style", "")) is not None
+            named = tag == "form" or has.get("aria-hidden", "").lower() == "true" or (
+                bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+            )
+        stack.append(Element(tag, f"{tag} {re.sub(r'[0-9]+', '0', names)}", stack[-1], aside, named))
         elements.append(stack[-1])
     if end < len(page):
         texts.append((stack[-1], block, markup.unescape(page[end:])))
@@ -148,6 +152,50 @@ def page_tokens(page: str) -> dict[int, list[int]]:
     return found
 
 
+def text_sizes(texts: list[tuple[Element, int, str]]) -> dict[Element, int]:
+    """Characters of text in each element that has any, inner elements included."""
+    own: dict[Element, int] = defaultdict(int)
+    for e, _, text in texts:
+        own[e] += len(text.strip())
+    sizes: dict[Element, int] = defaultdict(int)
+    for e, size in own.items():
+        if size:
+            for x in e.within():
+                sizes[x] += size
+    return sizes
+
+
+def article_element(texts: list[tuple[Element, int, str]], sizes: dict[Element, int]) -> Element | None:
+    """The largest article or else main element, unless there is more text outside such elements and named surroundings."""
+    marked = [x for x in sizes if x.tag == "article"] or [x for x in sizes if x.tag == "main"]
+    if not marked:
+        return None
+    largest = max(marked, key=sizes.__getitem__)
+    outside = sum(
+        len(text.strip()) for e, _, text in texts if not any(x.named or x.tag in ("article", "main") for x in e.within())
+    )
+    return largest if sizes[largest] >= outside else None
+
+
+def without_surroundings(texts: list[tuple[Element, int, str]]) -> list[tuple[Element, int, str]]:
+    """Leaves out elements named like surroundings, such as "sidebar".
+
+    Names like "has-sidebar" are also given to the article, to what is around
+    it, or to the part that has most of its text; these stay.
+    """
+    sizes = text_sizes(texts)
+    named = {x for x in sizes if x.named}
+    if not named:
+        return texts
+    article = article_element(texts, sizes)
+    around = set(article.within()) if article else set()
+    total = sizes[article] if article else max(sizes.values())
+    left_out = {
+        x for x in named - around if sizes[x] <= MOST * total or (article is not None and article not in x.within())
+    }
+    return [t for t in texts if left_out.isdisjoint(t[0].within())]
+
+
 def main_text(page: str, template: set[int]) -> str:
     """The blocks of a page's article, one a line."""
     _, texts = read_page(page)
@@ -156,6 +204,7 @@ def main_text(page: str, template: set[int]) -> str:
         for e, block, text in texts
         if not e.aside and not (e.tag not in PROSE and text.strip() and text_token(e, text) in template)
     ]
+    held = without_surroundings(held)
     sizes: dict[Element, int] = defaultdict(int)
     prose: dict[Element, int] = defaultdict(int)
     for e, _, text in held:

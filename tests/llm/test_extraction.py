@@ -34,6 +34,20 @@ def test_articles_without_their_surroundings(spark):
     assert {r.page_id: r.text for r in got} == expected
 
 
+def test_names_and_styles_do_not_hide_the_article():
+    text = "One long sentence of the article, and then another one."
+    for page in (
+        '<body style="overflow: hidden"><article><p>{}</p></article>', '<body hidden><p>{}</p>',
+        '<div class="col hidden-print"><article><p>{}</p></article></div>', '<div class="content has-sidebar"><p>{}</p></div>',
+        '<article class="post comments-open"><p>{}</p></article>', '<main><div class="no-sidebar"><p>{}</p></div></main>',
+        '<form id="page"><div><p>{}</p></div></form>', '<div title="a hidden gem" data-role="menu"><p>{}</p></div>',
+    ):
+        extra = '<div class="sidebar"><p>Read also</p></div><p hidden>no</p><p style="display: none">no</p>'
+        assert extraction.main_text(page.format(f"{text}</p>{extra}<p>End"), set()) == f"{text}\nEnd", page
+    short = '<div class="ad"><p>A long advert beside a short text</p></div><article><p>Hi</p></article>'
+    assert extraction.main_text(short, set()) == "Hi"
+
+
 def test_only_shared_vectors_nested_in_the_template_count():
     tokens = [
         {"token": 1, "parent": 0, "vector": 5}, {"token": 2, "parent": 1, "vector": 5}, {"token": 3, "parent": 2, "vector": 9},

@@ -8,8 +8,8 @@ the template, are nested into it; whatever else a page holds fills its slots.
 Vectors are compared by a combined hash of (page, count), so they can be
 added up in parts and no host's pages need to be in one place.
 
-A page's text is what fills the slots of its article element, or without one
-of the element with most running text, leaving out menus, forms, adverts,
+A page's text is what fills the slots of its article and main elements, or
+without these all slots of the page, leaving out menus, forms, adverts,
 comments and the like by tag and class name. Sentences of the article stay
 even when the whole host repeats them.
 """
@@ -78,7 +78,8 @@ class Element:
         self.tag, self.parent, self.named = tag, parent, named
         self.path = xxhash.xxh64_intdigest(f"{parent.path if parent else 0}>{label}")
         self.aside = aside or (parent is not None and parent.aside)
-        self.header = tag == "header" or (parent is not None and parent.header)
+        # Of the page, not of an article or section in it.
+        self.header = parent is not None and (parent.header or tag == "header" and parent.tag in ("", "html", "body"))
 
     def within(self) -> Iterator[Element]:
         at = self
@@ -205,29 +206,16 @@ def main_text(page: str, template: set[int]) -> str:
         if not e.aside and not (e.tag not in PROSE and text.strip() and text_token(e, text) in template)
     ]
     held = without_surroundings(held)
-    sizes: dict[Element, int] = defaultdict(int)
-    prose: dict[Element, int] = defaultdict(int)
-    for e, _, text in held:
-        size = len(text.strip())
-        inner = next((x for x in e.within() if x.tag in BLOCKS), e)
-        if inner.tag in PROSE and inner.parent is not None:
-            inner = inner.parent
-        prose[inner] += size
-        for x in e.within():
-            if x.tag in ("article", "main"):
-                sizes[x] += size
-    regions = [x for x in sizes if x.tag == "article" and sizes[x]] or [x for x in sizes if sizes[x]]
-    if regions:
-        region = max(regions, key=sizes.__getitem__)
-    elif any(prose.values()):
-        region = max(prose, key=prose.__getitem__)
-        held = [t for t in held if not t[0].header]
-    else:
-        return ""
+    if article_element(held, text_sizes(held)):
+        held = [t for t in held if any(x.tag in ("article", "main") for x in t[0].within())]
+    else:  # the page's header may have the only title
+        titles = {e for e, _, text in held if text.strip() and any(x.tag == "h1" for x in e.within())}
+        if any(not e.header for e in titles):
+            titles = set()
+        held = [t for t in held if not t[0].header or t[0] in titles]
     blocks: dict[int, list[str]] = {}
-    for e, block, text in held:
-        if any(x is region for x in e.within()):
-            blocks.setdefault(block, []).append(text)
+    for _, block, text in held:
+        blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
 

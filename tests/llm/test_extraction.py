@@ -48,6 +48,19 @@ def test_names_and_styles_do_not_hide_the_article():
     assert extraction.main_text(short, set()) == "Hi"
 
 
+def test_all_parts_of_an_article_stay():
+    one, two, three = (f"{word} part of the article, with some words more or less." for word in ("First", "The second", "Third"))
+    for page in (
+        "<div><h1>Title</h1><section><p>{}</p></section><section><p>{}</p></section><div>{}</div></div>",
+        "<header><h1>Title</h1><div>Site</div></header><div><p>{}</p></div><ul><li>{}</li><li>{}</li></ul>",
+        "<div><header><h1>Title</h1></header><table><tr><td>{}</td></tr><tr><td>{}</td></tr></table>{}</div>",
+        "<main><h1>Title</h1><article><p>{}</p></article><article><p>{}</p></article><p>{}</p></main>",
+        "<article><h1>Title</h1><p>{}</p></article><article><p>{}</p><p>{}</p></article><div>Stray</div>",
+        "<h1>Title</h1><div><p>{}</p><p>{}</p><p>{}</p></div><div class=related><article>Read also</article></div>",
+    ):
+        assert extraction.main_text(page.format(one, two, three), set()) == "\n".join(["Title", one, two, three]), page
+
+
 def test_only_shared_vectors_nested_in_the_template_count():
     tokens = [
         {"token": 1, "parent": 0, "vector": 5}, {"token": 2, "parent": 1, "vector": 5}, {"token": 3, "parent": 2, "vector": 9},

@@ -31,7 +31,7 @@ from riskweave.operators.kernels import ship_by_value
 
 ship_by_value(__name__)
 
-MISSED = 0.05  # share of pairs exactly at the threshold that no table may bring together
+MISSED = 0.001  # share of pairs exactly at the threshold that no table may bring together
 ERRORS = 3.5  # width of the confidence bound, in standard errors
 CELL_ROWS = 256  # expected rows of a cell; larger cells need fewer tables but more comparisons
 BLOCK_ROWS = 512

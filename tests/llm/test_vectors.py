@@ -55,6 +55,16 @@ def test_links_equal_brute_force(spark, vectors):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
 
+def test_pairs_at_the_threshold_are_linked(spark):
+    rng = np.random.default_rng(8)
+    x = unit(rng.standard_normal((2000, 64)))
+    across = rng.standard_normal((2000, 64))
+    across = unit(across - (across * x).sum(axis=1, keepdims=True) * x)
+    pairs = np.concatenate([x, 0.901 * x + np.sqrt(1 - 0.901**2) * across])
+    got = vector_copies.link_near_copies(spark.createDataFrame(_rows(pairs), SCHEMA)).collect()
+    assert np.mean([r.component_id == r.vec_id % 2000 and r.n_links == 1 for r in got]) > 0.99
+
+
 def test_code_estimates_are_unbiased_and_bounded():
     rng = np.random.default_rng(0)
     x, y = unit(rng.standard_normal((3000, 64))), rng.standard_normal((3000, 64))

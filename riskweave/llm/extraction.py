@@ -10,8 +10,9 @@ added up in parts and no host's pages need to be in one place.
 
 A page's text is what fills the slots of its article and main elements, or
 without these all slots of the page, leaving out menus, forms, adverts,
-comments and the like by tag and class name. Sentences of the article stay
-even when the whole host repeats them.
+comments and the like. Blocks that are the same all over the host go with the
+template, whatever their tags; tag and class names tell the surroundings that
+change. Sentences that the host repeats between changing ones stay.
 """
 
 from __future__ import annotations
@@ -55,6 +56,8 @@ BLOCKS = {
 }
 # Elements whose text is an article's own wherever it is repeated.
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dd", "dt", "td", "th", "figcaption"}
+# What an article's own lists, tables and titles are made of; no blocks of their own in it.
+PARTS = {"ul", "ol", "dl", "table", "thead", "tbody", "tfoot", "tr", "header", "figure"}
 # Elements that are never part of the main text. (A form may be around the whole page, so it counts as a name.)
 ASIDE = {
     "aside", "button", "canvas", "dialog", "footer", "head", "label", "menu", "nav", "object", "option",
@@ -71,6 +74,9 @@ ASIDE_NAMES = {
 }
 
 
+Text = tuple["Element", int, str, bool]  # its element, number of its block, the text, whether the template has it
+
+
 class Element:
     __slots__ = ("tag", "path", "parent", "aside", "named", "header")
 
@@ -153,10 +159,10 @@ def page_tokens(page: str) -> dict[int, list[int]]:
     return found
 
 
-def text_sizes(texts: list[tuple[Element, int, str]]) -> dict[Element, int]:
+def text_sizes(texts: list[Text]) -> dict[Element, int]:
     """Characters of text in each element that has any, inner elements included."""
     own: dict[Element, int] = defaultdict(int)
-    for e, _, text in texts:
+    for e, _, text, _ in texts:
         own[e] += len(text.strip())
     sizes: dict[Element, int] = defaultdict(int)
     for e, size in own.items():
@@ -166,19 +172,20 @@ def text_sizes(texts: list[tuple[Element, int, str]]) -> dict[Element, int]:
     return sizes
 
 
-def article_element(texts: list[tuple[Element, int, str]], sizes: dict[Element, int]) -> Element | None:
-    """The largest article or else main element, unless there is more text outside such elements and named surroundings."""
+def article_element(texts: list[Text], sizes: dict[Element, int]) -> Element | None:
+    """The largest article or else main element, unless more text that changes is outside such elements and named surroundings."""
     marked = [x for x in sizes if x.tag == "article"] or [x for x in sizes if x.tag == "main"]
     if not marked:
         return None
     largest = max(marked, key=sizes.__getitem__)
     outside = sum(
-        len(text.strip()) for e, _, text in texts if not any(x.named or x.tag in ("article", "main") for x in e.within())
+        len(text.strip()) for e, _, text, fixed in texts
+        if not fixed and not any(x.named or x.tag in ("article", "main") for x in e.within())
     )
     return largest if sizes[largest] >= outside else None
 
 
-def without_surroundings(texts: list[tuple[Element, int, str]]) -> list[tuple[Element, int, str]]:
+def without_surroundings(texts: list[Text]) -> list[Text]:
     """Leaves out elements named like surroundings, such as "sidebar".
 
     Names like "has-sidebar" are also given to the article, to what is around
@@ -197,24 +204,46 @@ def without_surroundings(texts: list[tuple[Element, int, str]]) -> list[tuple[El
     return [t for t in texts if left_out.isdisjoint(t[0].within())]
 
 
+def without_template(texts: list[Text], in_article: bool) -> list[Text]:
+    """Leaves out fixed words outside sentences, and fixed blocks of any tag.
+
+    If that would take an article away, its pages are copies of each other, and it stays.
+    """
+    changing = {x for e, _, text, fixed in texts if text.strip() and not fixed for x in e.within()}
+
+    holders = BLOCKS - PROSE - (PARTS if in_article else set())
+
+    def in_fixed_block(e: Element) -> bool:
+        block = next((x for x in e.within() if x.tag in BLOCKS), e)
+        if block.tag not in PROSE or (not in_article and e.tag == "a" and block.tag in ("li", "td")):
+            return True
+        around = next(x for x in e.within() if x.tag in holders or not x.parent)
+        return around not in changing and around.tag not in ("article", "main", "body", "html", "")
+
+    rest = [t for t in texts if not (t[3] and in_fixed_block(t[0]))]
+    total, left = (sum(len(t[2].strip()) for t in x) for x in (texts, rest))
+    return rest if left > ((1 - MOST) * total if in_article else 0) else texts
+
+
 def main_text(page: str, template: set[int]) -> str:
     """The blocks of a page's article, one a line."""
     _, texts = read_page(page)
-    held = [
-        (e, block, text)
+    held = without_surroundings([
+        (e, block, text, bool(template) and bool(text.strip()) and text_token(e, text) in template)
         for e, block, text in texts
-        if not e.aside and not (e.tag not in PROSE and text.strip() and text_token(e, text) in template)
-    ]
-    held = without_surroundings(held)
-    if article_element(held, text_sizes(held)):
+        if not e.aside
+    ])
+    in_article = article_element(held, text_sizes(held)) is not None
+    if in_article:
         held = [t for t in held if any(x.tag in ("article", "main") for x in t[0].within())]
-    else:  # the page's header may have the only title
-        titles = {e for e, _, text in held if text.strip() and any(x.tag == "h1" for x in e.within())}
+    held = without_template(held, in_article)
+    if not in_article:  # the page's header may have the only title
+        titles = {t[0] for t in held if t[2].strip() and any(x.tag == "h1" for x in t[0].within())}
         if any(not e.header for e in titles):
             titles = set()
         held = [t for t in held if not t[0].header or t[0] in titles]
     blocks: dict[int, list[str]] = {}
-    for _, block, text in held:
+    for _, block, text, _ in held:
         blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

@@ -81,3 +81,19 @@ def test_template_finds_fixed_text(spark):
     _, texts = extraction.read_page(page.format(1, 7))
     tokens = {t: extraction.text_token(e, t) in set(row.template) for e, _, t in texts}
     assert tokens == {"Fixed words": True, "1 7": False}
+
+
+def test_fixed_blocks_of_any_tag_leave_with_the_template(spark):
+    notice = "<div class=x><p>This site closes in May.</p><table><tr><td>Call us</td></tr></table></div>"
+    menu = "<ul><li>Start</li><li>Prices</li></ul>"
+    pages = {
+        "open": f"{menu}{notice}<div><h1>Title {{0}}</h1><p>Always <b>the same</b> opening.</p><p>Then text {{0}}</p></div>",
+        "article": f"{menu}<article><h1>Title {{0}}</h1><p>Always <b>the same</b> opening.</p>{notice}<p>Then text {{0}}</p></article>",
+        "copies": "<article><h1>Title {0}</h1><div><p>The text that all pages have.</p><p>And its end.</p></div></article>",
+    }
+    rows = [(host, i, page.format(i * 7)) for host, page in pages.items() for i in range(10)]
+    found = extraction.host_templates(spark.createDataFrame(rows, "host string, key long, page string")).collect()
+    templates = {r.host: set(r.template) for r in found}
+    got = {host: extraction.main_text(page.format(7), templates[host]).split("\n") for host, page in pages.items()}
+    assert got["open"] == got["article"] == ["Title 7", "Always the same opening.", "Then text 7"]
+    assert got["copies"] == ["Title 7", "The text that all pages have.", "And its end."]

@@ -159,10 +159,13 @@ def link_near_copies(
             near &= left[:, None] != right[None, :]
             chosen = np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])
             if len(chosen):
-                yield from group.select([*CELL, "block", "id", "code"]).take(chosen).combine_chunks().to_batches()
+                yield from group.select([*CELL, "block", "id", "code", "factor", "small"]).take(chosen).combine_chunks().to_batches()
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(id, links, other): exact links of each row counted in this cell, and a row of its component here."""
+        """(id, links, other, chance): exact links of each row counted in this cell, and a row of its component here.
+
+        Links by chance, of pairs that the codes rule out and other partners brought here, come one by one.
+        """
         for group in groups_in_order(batches, CELL):
             left, right = _sides(group)
             n = len(group)
@@ -173,29 +176,40 @@ def link_near_copies(
             linked[np.ix_(left, right)] = x[left] @ x[right].T >= threshold
             linked |= linked.T
             np.fill_diagonal(linked, False)
-            # A pair that met in an earlier table was counted there.
+            small = np.frombuffer(b"".join(group.column("small").to_pylist()), np.int8).reshape(n, d)
+            near = upper_bounds(bits, group.column("factor").to_numpy(), small) >= threshold
+            near &= near.T
+            # A pair that met in an earlier table was counted there, if the codes let it through.
             table = group.column("table")[0].as_py()
             cells = bits[:, samples[:table]] @ weights if table else np.zeros((n, 0), np.int64)
-            a, b = np.nonzero(linked)
+            a, b = np.nonzero(linked & near)
             new = ~(cells[a] == cells[b]).any(axis=1)
-            links = np.bincount(a[new], group.column("copies").to_numpy()[b[new]], n).astype(np.int64)
+            copies = group.column("copies").to_numpy()
+            links = np.bincount(a[new], copies[b[new]], n).astype(np.int64)
             ids, label = group.column("id").to_numpy(), _component_labels(linked)
             told = np.flatnonzero((links > 0) | (label != np.arange(n)))
-            if len(told):
+            a, b = np.nonzero(linked & ~near)
+            if len(told) or len(a):
+                columns = [(ids[told], ids[a]), (links[told], copies[b]), (ids[label[told]], ids[b])]
+                columns.append((np.zeros(len(told), bool), np.ones(len(a), bool)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[told]), pa.array(links[told]), pa.array(ids[label[told]])], ["id", "links", "other"]
+                    [pa.array(np.concatenate(c)) for c in columns], ["id", "links", "other", "chance"]
                 )
 
     coded = nodes.mapInArrow(code, "id long, table int, cell long, code binary, factor double, small binary")
     candidates = (
         _in_blocks(coded).repartition(*CELL).sortWithinPartitions(*CELL)
-        .mapInArrow(maybe_close, "table int, cell long, low int, high int, block int, id long, code binary")
+        .mapInArrow(
+            maybe_close,
+            "table int, cell long, low int, high int, block int, id long, code binary, factor double, small binary",
+        )
     )
     exact = cut_lineage(
         candidates.join(nodes.select("id", "vector", "copies"), "id").repartition(*CELL).sortWithinPartitions(*CELL)
-        .mapInArrow(close, "id long, links long, other long")
+        .mapInArrow(close, "id long, links long, other long, chance boolean")
     )
-    links = exact.groupBy("id").agg(F.sum("links").alias("links"))
+    counted = exact.where("not chance").union(exact.where("chance").distinct())
+    links = counted.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(exact.select(F.col("id").alias("a"), F.col("other").alias("b")))
     rooted = (
         nodes.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -65,6 +65,22 @@ def test_pairs_at_the_threshold_are_linked(spark):
     assert np.mean([r.component_id == r.vec_id % 2000 and r.n_links == 1 for r in got]) > 0.99
 
 
+def test_links_that_codes_rule_out_are_counted_where_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_copies, "ERRORS", -0.5)  # rules out many true links
+    rng = np.random.default_rng(5)
+    centres = np.repeat(rng.standard_normal((500, 64)), 4, axis=0)
+    x = unit(centres + 0.3 * rng.standard_normal((2000, 64)))
+    got = vector_copies.link_near_copies(spark.createDataFrame(_rows(x), SCHEMA)).collect()
+    linked = x.astype(np.float32).astype(float)
+    linked = unit(linked) @ unit(linked).T >= 0.9
+    members = {}
+    for r in got:
+        assert r.n_links < linked[r.vec_id].sum()
+        members.setdefault(r.component_id, []).append(r.n_links)
+    assert sum(len(m) > 1 for m in members.values()) > 100
+    assert all(min(m) > 0 for m in members.values() if len(m) > 1)
+
+
 def test_code_estimates_are_unbiased_and_bounded():
     rng = np.random.default_rng(0)
     x, y = unit(rng.standard_normal((3000, 64))), rng.standard_normal((3000, 64))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.llm import (
-    archives, bpe, extraction, packing, quality, sharding, simhash, toxicity, vector_copies, vector_search,
+    archives, bpe, extraction, lexical_search, packing, passages, quality, sharding, simhash, toxicity, vector_copies,
+    vector_search,
 )
 from riskweave.llm.common import held_out, read_table
 from riskweave.session import job_dir
@@ -113,3 +114,23 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     rows = read_table(spark, data_dir, "embeddings")
     return vector_search.nearest_vectors(rows.where(F.col("vec_id") % 50 == 0), rows, 5)
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the terms of each benchmark item."""
+    return lexical_search.rank_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 10
+    )
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of ten words from benchmark items, and in which items."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = passages.find_passages(docs, read_table(spark, data_dir, "benchmark"), words=10)
+    hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    items = F.array_sort(F.col("found.items").cast("array<string>"))
+    return found.select(
+        "doc_id", F.col("found.words").cast("long").alias("n_words"), hit.alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )

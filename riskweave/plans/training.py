@@ -12,16 +12,16 @@ a run reads that copy, so all models see the same rows and lineage is cut.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators import metrics, models
 from riskweave.operators import neighbors as nn
 from riskweave.operators import trees as tree_ops
+from riskweave.operators.boosting import Boosting, fit_boosted_trees
 from riskweave.operators.borrowers import income_median, prepare_batch, refit_caps
 from riskweave.operators.sampling import smote, stratified_split
 from riskweave.operators.scaling import fit_standardization, standardize, stats_frame
@@ -143,9 +143,10 @@ def _rf_scores(res: Resampled) -> DataFrame:
     return models.positive_probability(model, res.split.table.where(F.col("split") == "test"), FEATURES)
 
 
-def _gbt_scores(spark: SparkSession, data_dir: str, res: Resampled, trees: int = 300) -> DataFrame:
-    model = GBTClassificationModel.load(f"{trained_model(spark, data_dir, trees, res)}/model")
-    return models.positive_probability(model, res.split.table.where(F.col("split") == "test"), FEATURES)
+def _boosted_scores(spark: SparkSession, data_dir: str, res: Resampled, settings: Boosting) -> DataFrame:
+    _, ensemble, _ = load_trained(spark, trained_model(spark, data_dir, settings, res))
+    test = res.split.table.where(F.col("split") == "test")
+    return predict(test, ensemble).select("id", "label", "probability")
 
 
 def _knn_scores(res: Resampled, k: int = 15) -> DataFrame:
@@ -169,7 +170,7 @@ def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees fitted on resampled rows, scored on the test rows."""
-    return _gbt_scores(spark, data_dir, resample(spark, data_dir))
+    return _boosted_scores(spark, data_dir, resample(spark, data_dir), Boosting())
 
 
 def knn_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,13 +181,13 @@ def knn_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_NAMES = ("Logistic Regression", "Random Forest", "Boosted Trees", "KNN")
 
 
-def train_and_compare_models(spark: SparkSession, data_dir: str, *, trees: int = 300) -> DataFrame:
+def train_and_compare_models(spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()) -> DataFrame:
     """Held-out ROC AUC of the four classifiers; the boosted model is saved."""
     res = resample(spark, data_dir)
     scored = {
         "Logistic Regression": _lr_scores(res),
         "Random Forest": _rf_scores(res),
-        "Boosted Trees": _gbt_scores(spark, data_dir, res, trees),
+        "Boosted Trees": _boosted_scores(spark, data_dir, res, settings),
         "KNN": _knn_scores(res),
     }
     test_rows = sum(res.split.test_counts.values())
@@ -202,33 +203,30 @@ def train_and_compare_models(spark: SparkSession, data_dir: str, *, trees: int =
     return spark.read.parquet(out)
 
 
-def save_boosted(model, folder: str, caps: dict | None = None) -> str:
-    """Save a fitted boosted model, its scoring caps and, last, its feature order; returns ``folder``."""
-    spark = SparkSession.getActiveSession()
-    model.write().save(f"{folder}/model")
-    caps_frame(spark, caps or {}).write.parquet(f"{folder}/caps")
-    spark.createDataFrame(list(enumerate(FEATURES)), "position int, feature string").write.parquet(
-        f"{folder}/features"
-    )
-    return folder
+def trained_model(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting(), res: Resampled | None = None
+) -> str:
+    """Folder of the boosted model of this borrower history; it is trained and saved if no finished one exists.
 
-
-def trained_model(spark: SparkSession, data_dir: str, trees: int = 300, res: Resampled | None = None) -> str:
-    """Folder of the boosted model of this borrower history; it is trained and saved if no finished one exists."""
+    It holds the node table, the scoring caps and, written last, the feature
+    order. Models of other settings have folders of their own.
+    """
 
     def train(folder: str) -> None:
-        model = models.fit_boosted_trees((res or resample(spark, data_dir)).table, FEATURES, trees=trees)
-        save_boosted(model, folder, refit_caps(load_training(spark, data_dir)))
+        fit_boosted_trees((res or resample(spark, data_dir)).table, FEATURES, settings).write.parquet(f"{folder}/nodes")
+        caps_frame(spark, refit_caps(load_training(spark, data_dir))).write.parquet(f"{folder}/caps")
+        order = spark.createDataFrame(list(enumerate(FEATURES)), "position int, feature string")
+        order.write.parquet(f"{folder}/features")
 
-    name = f"boosted_model/{PREPARATION_VERSION}-{trees}"
-    return built_once(spark, name, [table_path(data_dir, "borrower_train")], "features", train)
+    name = "-".join(f"{value:g}" for value in (PREPARATION_VERSION, *astuple(settings)))
+    return built_once(spark, f"boosted_trees/{name}", [table_path(data_dir, "borrower_train")], "features", train)
 
 
 def load_trained(spark: SparkSession, folder: str) -> tuple[DataFrame, tree_ops.TreeEnsemble, dict]:
     """(node table, ensemble, scoring caps) of a saved boosted model."""
     order = [r["feature"] for r in spark.read.parquet(f"{folder}/features").orderBy("position").collect()]
     caps = {r["column_name"]: r["cap"] for r in spark.read.parquet(f"{folder}/caps").collect()}
-    nodes = models.boosted_node_table(spark, f"{folder}/model", order)
+    nodes = spark.read.parquet(f"{folder}/nodes")
     return nodes, tree_ops.TreeEnsemble.from_node_table(nodes, order), caps
 
 
@@ -237,17 +235,19 @@ def train_and_save_boosted_model(spark: SparkSession, data_dir: str) -> DataFram
     return load_trained(spark, trained_model(spark, data_dir))[0]
 
 
-def score_batch_with_trained_model(spark: SparkSession, data_dir: str, *, trees: int = 300) -> DataFrame:
+def score_batch_with_trained_model(
+    spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()
+) -> DataFrame:
     """Every unlabelled borrower scored by the saved boosted model; writes Id,Probability CSV."""
-    _, ensemble, caps = load_trained(spark, trained_model(spark, data_dir, trees))
+    _, ensemble, caps = load_trained(spark, trained_model(spark, data_dir, settings))
     batch = load_batch(spark, data_dir)
     rows = prepare_batch(batch, caps, income_median(batch, caps))
     return write_scores(spark, score(rows, ensemble), source_dir(spark, "trained_model_scores", data_dir))
 
 
-def evaluate_trained_model(spark: SparkSession, data_dir: str, *, trees: int = 300) -> DataFrame:
+def evaluate_trained_model(spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()) -> DataFrame:
     """AUC, confusion matrix, class report and feature importances of the saved boosted model on the test rows."""
-    nodes, ensemble, _ = load_trained(spark, trained_model(spark, data_dir, trees))
+    nodes, ensemble, _ = load_trained(spark, trained_model(spark, data_dir, settings))
     test = split(spark, data_dir).table.where(F.col("split") == "test")
     scored = cut_lineage(predict(test, ensemble))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave.functions import scorecard
-from riskweave.operators import models
+from riskweave.operators.boosting import Boosting
 from riskweave.operators.trees import ensemble_margin
 from riskweave.plans import applications, borrowers, ensemble, explain, training
 from riskweave.schema import CAPPED_COLUMNS, MODEL_FEATURES
@@ -53,16 +53,16 @@ def test_batch_scores(spark, small_dir, job, derive_last):
 
 
 def test_trained_model_scores_the_batch_and_is_evaluated(spark, small_dir):
-    trees = 4
-    scores = training.score_batch_with_trained_model(spark, small_dir, trees=trees).toPandas().set_index("Id").Probability
-    folder = training.trained_model(spark, small_dir, trees)
-    assert training.trained_model(spark, small_dir, trees) == folder  # not trained again
-    model = training.GBTClassificationModel.load(f"{folder}/model")
-    rows = prepared_batch(small_dir, False)[list(MODEL_FEATURES)].astype(float).reset_index()
-    theirs = models.positive_probability(model, spark.createDataFrame(rows), MODEL_FEATURES, keep=("id",)).toPandas()
-    assert np.allclose(scores.loc[theirs.id], theirs.probability, rtol=1e-9)
-
-    report = training.evaluate_trained_model(spark, small_dir, trees=trees).toPandas()
+    settings = Boosting(trees=4)
+    scores = training.score_batch_with_trained_model(spark, small_dir, settings=settings).toPandas().set_index("Id").Probability
+    folder = training.trained_model(spark, small_dir, settings)
+    assert training.trained_model(spark, small_dir, settings) == folder  # not trained again
+    _, model, _ = training.load_trained(spark, folder)
+    rows = prepared_batch(small_dir, False)[list(MODEL_FEATURES)].astype(float)
+    margin = ensemble_margin(model.node_arrays(), rows.to_numpy())
+    assert np.allclose(scores.loc[rows.index], 1 / (1 + np.exp(-margin)), rtol=1e-9)
+
+    report = training.evaluate_trained_model(spark, small_dir, settings=settings).toPandas()
     assert len(report) == 37
     value = report.set_index(["section", "item", "measure"]).value.sort_index()
     assert value["importance"].sum() == pytest.approx(1)

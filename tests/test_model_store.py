@@ -1,23 +1,7 @@
-"""A fitted MLlib boosted model exported as a node table scores like the model; a model store round-trips."""
+"""A model store round-trips."""
 
-from pyspark.sql import functions as F
-
-from riskweave.operators import models
-from riskweave.operators.trees import TreeEnsemble
 from riskweave.plans import training as TR
-from riskweave.plans.ensemble import load_trees, predict
-
-
-def test_boosted_export_matches_mllib(spark, small_dir):
-    res = TR.resample(spark, small_dir)
-    model = models.fit_boosted_trees(res.table, TR.FEATURES, trees=5)
-    version = TR.save_boosted(model, TR.job_dir(spark, "test_boosted", fresh=True))
-    nodes = models.boosted_node_table(spark, f"{version}/model", TR.FEATURES)
-    test = res.split.table.where("split = 'test'")
-    ours = predict(test, TreeEnsemble.from_node_table(nodes)).select("id", "probability")
-    theirs = models.positive_probability(model, test, TR.FEATURES).select("id", F.col("probability").alias("p"))
-    worst = ours.join(theirs, "id").select(F.max(F.abs(F.col("probability") - F.col("p")))).first()[0]
-    assert worst < 1e-12
+from riskweave.plans.ensemble import load_trees
 
 
 def test_model_store_round_trip(spark, small_dir):

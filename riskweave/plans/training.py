@@ -12,18 +12,19 @@ a run reads that copy, so all models see the same rows and lineage is cut.
 from __future__ import annotations
 
 import logging
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from riskweave.operators import metrics, models
 from riskweave.operators import neighbors as nn
 from riskweave.operators import trees as tree_ops
-from riskweave.operators.boosting import Boosting, fit_boosted_trees
+from riskweave.operators.boosting import Boosting, fit_boosted_models, fit_boosted_trees
 from riskweave.operators.borrowers import income_median, prepare_batch, refit_caps
-from riskweave.operators.sampling import smote, stratified_split
+from riskweave.operators.sampling import draw, rank_within, smote, stratified_split
 from riskweave.operators.scaling import fit_standardization, standardize, stats_frame
 from riskweave.plans.borrowers import (
     PREPARATION_VERSION, Preparation, batch_inputs, caps_frame, load_batch, load_training, prepare,
@@ -178,9 +179,6 @@ def knn_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _knn_scores(resample(spark, data_dir))
 
 
-MODEL_NAMES = ("Logistic Regression", "Random Forest", "Boosted Trees", "KNN")
-
-
 def train_and_compare_models(spark: SparkSession, data_dir: str, *, settings: Boosting = Boosting()) -> DataFrame:
     """Held-out ROC AUC of the four classifiers; the boosted model is saved."""
     res = resample(spark, data_dir)
@@ -190,17 +188,56 @@ def train_and_compare_models(spark: SparkSession, data_dir: str, *, settings: Bo
         "Boosted Trees": _boosted_scores(spark, data_dir, res, settings),
         "KNN": _knn_scores(res),
     }
-    test_rows = sum(res.split.test_counts.values())
-    results = None
-    for name in MODEL_NAMES:
-        auc = metrics.roc_auc(scored[name]).select(
-            F.lit(name).alias("model"), "auc", metrics.auc_verdict(F.col("auc")).alias("verdict"),
-            F.lit(test_rows).cast("long").alias("test_rows"),
+    every = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(name).alias("model"), "label", "probability") for name, df in scored.items()],
+    )
+    return metrics.roc_auc(every, by=["model"]).select(
+        "model", "auc", metrics.auc_verdict(F.col("auc")).alias("verdict"),
+        F.lit(sum(res.split.test_counts.values())).cast("long").alias("test_rows"),
+    )
+
+
+def tune_boosted_model(
+    spark: SparkSession, data_dir: str, *, depths: tuple[int, ...] = (2, 4, 6), folds: int = 3,
+    settings: Boosting = Boosting(),
+) -> DataFrame:
+    """Cross-validated ROC AUC of the boosted model at several depth limits.
+
+    Only training rows of the split take part. Each fold is scored by models
+    that were fitted on the other folds, oversampled without it. A model that
+    is far better on the rows it was fitted on (``fitted_auc``) overfits.
+    """
+    sp = split(spark, data_dir)
+    train = sp.table.where(F.col("split") == "train")
+    ranked = rank_within(train, "label", draw(SEED, "fold", F.col("id")), "id", sum(sp.train_counts.values()))
+    dealt = cut_lineage(ranked.select("id", "label", *FEATURES, (F.col("rank") % folds).cast("int").alias("fold")))
+    counts = {(r.fold, r.label): r["count"] for r in dealt.groupBy("fold", "label").count().collect()}
+    balanced = []
+    for fold in range(folds):
+        others: dict = {}
+        for (own, label), n in counts.items():
+            if own != fold:
+                others[label] = others.get(label, 0) + n
+        rows = smote(dealt.where(F.col("fold") != fold), FEATURES, others, k=5, seed=SEED)
+        balanced.append(rows.withColumn("fold", F.lit(fold)))
+    models = [(fold, replace(settings, depth=depth)) for depth in depths for fold in range(folds)]
+    fitted = fit_boosted_models(cut_lineage(reduce(DataFrame.unionByName, balanced)), FEATURES, models, group="fold")
+    margins = F.array(*[
+        F.struct(
+            F.lit(own.depth).alias("depth"), F.lit(fold).alias("model"),
+            tree_ops.TreeEnsemble.from_node_table(nodes, FEATURES).margin().alias("margin"),
         )
-        results = auc if results is None else results.unionByName(auc)
-    out = job_dir(spark, "model_comparison", fresh=True)
-    results.write.parquet(out)
-    return spark.read.parquet(out)
+        for (fold, own), nodes in zip(models, fitted)
+    ])
+    scored = tree_ops.spread(dealt).select("label", "fold", F.inline(margins)).withColumn("held", F.col("fold") == F.col("model"))
+    auc = metrics.roc_auc(scored, score="margin", by=["depth", "model", "held"])
+    held = F.when(F.col("held"), F.col("auc"))
+    by_depth = auc.groupBy("depth").agg(
+        F.avg(held).alias("mean_auc"), F.min(held).alias("min_auc"), F.avg(F.when(~F.col("held"), F.col("auc"))).alias("fitted_auc")
+    )
+    best_first = Window.partitionBy().orderBy(F.desc("mean_auc"), "depth")  # one row per depth
+    return by_depth.withColumn("chosen", F.row_number().over(best_first) == 1)
 
 
 def trained_model(

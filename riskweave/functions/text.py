@@ -46,15 +46,18 @@ def yes_no(col: Column) -> Column:
 def plain_decimal_fraction(col: Column) -> Column:
     """Digits after the decimal point of a double's shortest text form.
 
-    Handles both the plain form (``40100.5``) and the exponent form Java uses
-    from 1e7 upwards (``1.234567825E7``, whose fraction is ``25``).
+    Handles the plain form (``40100.5``) and the exponent form Java uses from
+    1e7 upwards (``1.234567825E7``, whose fraction is ``25``) and below 0.001
+    (``5.0E-4``, whose fraction is ``0005``).
     """
     s = col.cast("string")
     plain = F.regexp_extract(s, r"^-?\d+\.(\d+)$", 1)
     mantissa = F.regexp_extract(s, r"^-?\d\.(\d+)E\d+$", 1)
-    exponent = F.regexp_extract(s, r"E(\d+)$", 1).try_cast("int")
-    from_exponent_form = F.substring(mantissa, exponent + 1, F.lit(1_000))
-    return F.when(F.length(plain) > 0, plain).otherwise(from_exponent_form)
+    exponent = F.regexp_extract(s, r"E-?(\d+)$", 1).try_cast("int")
+    from_large = F.substring(mantissa, exponent + 1, F.lit(1_000))
+    digits = F.regexp_replace(F.regexp_replace(s, r"^-?(\d)\.(\d+)E.*$", "$1$2"), "0+$", "")
+    from_small = F.concat(F.repeat(F.lit("0"), exponent - 1), digits)
+    return F.when(F.length(plain) > 0, plain).when(s.contains("E-"), from_small).otherwise(from_large)
 
 
 def rupees(col: Column) -> Column:

@@ -1,30 +1,29 @@
-"""Exact quantiles with linear interpolation, without gathering a column in one place.
+"""Exact quantiles and ranked values of many columns, without gathering a column in one place.
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
-buffer, which does not survive a column of billions of rows. Here an exact
-quantile is found by narrowing:
-
-1. one pass computes each group's count and a grid of approximate quantiles
-   (``percentile_approx``, a mergeable sketch with a bounded rank error);
-2. the grid gives a bracket [lo, hi] around the wanted ranks; one counting pass
-   checks that the bracket really holds them (and widens it if not);
-3. if the bracket still holds too many rows, steps 1-2 repeat inside it, until
-   only rows tied at the wanted value are too many;
-4. the rows inside the bracket are counted per distinct value, and the few
-   distinct values are ranked exactly with a window.
-
-Every pass is a map-side-combined aggregation or a filtered scan, so no task
-ever ranks more than the distinct values of a bracket. The answer matches
-the linear interpolation at position q*(n-1) of the sorted values, counting
-from 0 (the common "linear" definition), with repeated values counted.
+buffer, which does not survive a column of billions of rows. Here all wanted
+ranks of all groups are found together, by narrowing:
+
+1. one pass counts each group and sketches its values
+   (``percentile_approx``, mergeable and of bounded size);
+2. the sketch proposes edges close around every wanted rank, and a second pass
+   counts the rows between them, which tells exactly where each rank lies;
+3. the intervals that hold one are groups of their own from then on; those with
+   too many rows are narrowed again, unless they hold a single value;
+4. the rows left are counted per distinct value and ranked with a window.
+
+Every pass is a map-side-combined aggregation or a filtered scan, however
+many groups and ranks are wanted. Quantiles are interpolated linearly at
+position q*(n-1) of the sorted values, counting from 0 (the common "linear"
+definition), with repeated values counted.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -41,115 +40,106 @@ def long_format(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def _in_bracket(bounds: dict) -> Column:
-    cond = F.lit(False)
-    for g, (lo, hi) in bounds.items():
-        c = F.col("g") == F.lit(g)
-        if lo is not None:
-            c = c & (F.col("v") >= F.lit(lo))
-        if hi is not None:
-            c = c & (F.col("v") <= F.lit(hi))
-        cond = cond | c
-    return cond
-
-
-def grouped_quantiles(
+def ranked_values(
     values: DataFrame,
-    q: float,
+    ranks: Callable[[int], Iterable[int]],
     *,
     grid: int = GRID,
     accuracy: int = ACCURACY,
     bracket_rows: int = BRACKET_ROWS,
 ) -> dict:
-    """Exact q-quantile of ``v`` per group ``g`` of a long (g, v) table.
+    """{group: (rows, {rank: value})} of a long (g, v) table without missing values.
 
-    Returns {group: value}; a group without values is absent. The number of
-    groups must be small (a handful of columns or features): one bracket per
-    group is kept on the driver.
+    ``ranks`` gives the wanted ranks, counted from 0, for a group's number of
+    rows. The number of groups and ranks must be small (a handful of columns
+    or features): the driver keeps an interval for each.
     """
-    probs = [i / grid for i in range(grid + 1)]
-    stats = values.groupBy("g").agg(F.count("v").alias("n")).collect()
-    n_of = {r["g"]: r["n"] for r in stats if r["n"] > 0}
-    if not n_of:
-        return {}
-    # Target ranks within the still-open set of each group, counting from 0.
-    pos = {g: q * (n - 1) for g, n in n_of.items()}
-    need = {g: (math.floor(h), math.ceil(h)) for g, h in pos.items()}
-    frac = {g: pos[g] - need[g][0] for g in pos}
-    bounds: dict = {g: (None, None) for g in n_of}
-    offset = {g: 0 for g in n_of}
-    size = dict(n_of)
-
-    current = values
-    while any(s > bracket_rows for s in size.values()):
-        big = {g for g, s in size.items() if s > bracket_rows}
-        sketch = (
-            current.where(F.col("g").isin(*big))
-            .groupBy("g")
-            .agg(F.percentile_approx("v", probs, accuracy).alias("qs"))
-            .collect()
-        )
-        proposed = dict(bounds)
-        for row in sketch:
-            g, qs, n = row["g"], row["qs"], size[row["g"]]
-            k1, k2 = need[g][0] - offset[g], need[g][1] - offset[g]
-            i_lo = math.floor(grid * (k1 / n - 1.0 / accuracy)) - 1
-            i_hi = math.ceil(grid * ((k2 + 1) / n + 1.0 / accuracy)) + 1
-            lo = qs[i_lo] if i_lo >= 0 else bounds[g][0]
-            hi = qs[i_hi] if i_hi <= grid else bounds[g][1]
-            proposed[g] = (lo, hi)
-        counts = current.groupBy("g").agg(
-            *[
-                F.count_if((F.col("g") == F.lit(g)) & (F.col("v") < F.lit(lo))).alias(f"b{i}")
-                if lo is not None
-                else F.lit(0).alias(f"b{i}")
-                for i, (g, (lo, _)) in enumerate(proposed.items())
-            ],
-            *[
-                F.count_if((F.col("g") == F.lit(g)) & (F.col("v") <= F.lit(hi))).alias(f"u{i}")
-                if hi is not None
-                else F.count_if(F.col("g") == F.lit(g)).alias(f"u{i}")
-                for i, (g, (_, hi)) in enumerate(proposed.items())
-            ],
-        ).collect()
-        totals = {}
-        for i, g in enumerate(proposed):
-            totals[g] = (sum(r[f"b{i}"] for r in counts), sum(r[f"u{i}"] for r in counts))
-        progressed = False
-        for g in big:
-            below, upto = totals[g]
-            k1, k2 = need[g][0] - offset[g], need[g][1] - offset[g]
-            lo, hi = proposed[g]
-            if below > k1:  # the sketch overshot; keep the old lower bound
-                lo, below = bounds[g][0], 0
-            if upto < k2 + 1:  # undershot; keep the old upper bound
-                hi, upto = bounds[g][1], size[g]
-            if upto - below < size[g]:
-                progressed = True
-            bounds[g] = (lo, hi)
-            offset[g] += below
-            size[g] = upto - below
-        current = values.where(_in_bracket(bounds))
-        if not progressed:
+    sizes = {r["g"]: r["n"] for r in values.groupBy("g").agg(F.count("v").alias("n")).collect() if r["n"]}
+    wanted = {g: sorted({k for k in ranks(n) if 0 <= k < n}) for g, n in sizes.items()}
+    names = {i: g for i, g in enumerate(g for g in wanted if wanted[g])}
+    if not names:
+        return {g: (n, {}) for g, n in sizes.items()}
+    # (group, first rank, rows, lower bound, upper bound) of each open interval; a bound of None is open.
+    spans = {i: (g, 0, sizes[g], None, None) for i, g in names.items()}
+    while True:
+        large = {i: span for i, span in spans.items() if span[2] > bracket_rows and not _single_value(*span[3:])}
+        if not large:
             break
+        sketches = _within(values, large).groupBy("g").agg(
+            F.percentile_approx("v", [i / grid for i in range(grid + 1)], accuracy).alias("qs")
+        )
+        narrowed = {i: span for i, span in enumerate(spans[s] for s in spans.keys() - large.keys())}
+        parts = {}
+        for sketch in sketches.collect():
+            g, first, n, lo, hi = spans[sketch["g"]]
+            edges = set()
+            for k in (k - first for k in wanted[g] if first <= k < first + n):
+                below = math.floor(grid * (k / n - 1 / accuracy)) - 1
+                above = math.ceil(grid * ((k + 1) / n + 1 / accuracy)) + 1
+                edges |= {sketch["qs"][i] for i in (below, above) if 0 <= i <= grid}
+                # An edge at a value and one just below it set tied rows apart from their neighbours.
+                edges.add(math.nextafter(sketch["qs"][round(grid * k / n)], -math.inf))
+                edges.add(sketch["qs"][round(grid * k / n)])
+            cuts = [lo, *sorted(e for e in edges if (lo is None or e > lo) and (hi is None or e < hi)), hi]
+            for low, high in zip(cuts, cuts[1:]):
+                parts[len(parts)] = (g, sketch["g"], low, high)
+        counts = _within(values, {i: (g, 0, 0, low, high) for i, (g, _, low, high) in parts.items()}).groupBy("g").count()
+        rows = {r["g"]: r["count"] for r in counts.collect()}
+        start: dict = {}
+        for i, (g, parent, low, high) in parts.items():
+            first = start.setdefault(parent, spans[parent][1])
+            start[parent] = first + rows.get(i, 0)
+            if any(first <= k < start[parent] for k in wanted[g]):
+                narrowed[len(narrowed)] = (g, first, rows[i], low, high)
+        spans = narrowed
 
     # However many rows tie, the window sees one row per distinct value.
-    distinct = current.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    distinct = _within(values, spans).groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
     ranked = distinct.withColumn("end", F.sum("n").over(Window.partitionBy("g").orderBy("v")))
-    wanted = F.lit(False)
-    for g in n_of:
-        for k in {need[g][0] - offset[g], need[g][1] - offset[g]}:
-            holds = (F.col("end") - F.col("n") <= k) & (F.lit(k) < F.col("end"))
-            wanted = wanted | ((F.col("g") == F.lit(g)) & holds)
-    found: dict = {}
-    for row in ranked.where(wanted).collect():
-        g = row["g"]
-        for k in need[g]:
-            if row["end"] - row["n"] <= k - offset[g] < row["end"]:
-                found.setdefault(g, {})[k] = row["v"]
+    holds = F.lit(False)
+    for i, (g, first, n, _, _) in spans.items():
+        own = F.array(*[F.lit(k - first) for k in wanted[g] if first <= k < first + n])
+        found = F.exists(own, lambda k: (F.col("end") - F.col("n") <= k) & (k < F.col("end")))
+        holds = holds | ((F.col("g") == i) & found)
+    out: dict = {g: (n, {}) for g, n in sizes.items()}
+    for row in ranked.where(holds).collect():
+        g, first, *_ = spans[row["g"]]
+        for k in wanted[g]:
+            if row["end"] - row["n"] <= k - first < row["end"]:
+                out[g][1][k] = row["v"]
+    return out
+
+
+def _single_value(low: float | None, high: float | None) -> bool:
+    """True if no two numbers lie above ``low`` and up to ``high``."""
+    return None not in (low, high) and math.nextafter(low, math.inf) == high
+
+
+def _within(values: DataFrame, spans: dict) -> DataFrame:
+    """(g, v): the rows of each span, given as (group, first rank, rows, lower bound, upper bound), under its number."""
+    spark = values.sparkSession
+    group_type = values.schema["g"].dataType.simpleString()
+    table = spark.createDataFrame(
+        [(g, i, low, high) for i, (g, _, _, low, high) in spans.items()], f"g {group_type}, i int, low double, high double"
+    )
+    above = F.col("low").isNull() | (F.col("v") > F.col("low"))
+    upto = F.col("high").isNull() | (F.col("v") <= F.col("high"))
+    return values.join(F.broadcast(table), "g").where(above & upto).select(F.col("i").alias("g"), "v")
+
+
+def grouped_quantiles(values: DataFrame, *qs: float, **options) -> dict:
+    """{group: value} of the exact q-quantile of ``v`` per group ``g``, or {group: (value, ...)} for several ``qs``.
+
+    A group without values is absent. ``options`` are those of ``ranked_values``.
+    """
+    def ranks(n: int) -> list[int]:
+        return [k for q in qs for k in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))]
+
     out = {}
-    for g, (k1, k2) in need.items():
-        out[g] = _lerp(found[g][k1], found[g][k2], frac[g])
+    for g, (n, found) in ranked_values(values, ranks, **options).items():
+        places = [q * (n - 1) for q in qs]
+        cuts = tuple(_lerp(found[math.floor(p)], found[math.ceil(p)], p - math.floor(p)) for p in places)
+        out[g] = cuts if len(qs) > 1 else cuts[0]
     return out
 
 

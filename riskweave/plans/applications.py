@@ -339,15 +339,14 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     group = F.coalesce(F.concat(F.lit("="), "channel"), F.lit(""))  # a missing channel is a group too
     delays = cut_lineage(load_feed(spark, data_dir).select("channel", group.alias("g"), delay.alias("v")))
     known = delays.where("v IS NOT NULL").select("g", "v")
-    quantiles = {name: grouped_quantiles(known, q) for name, q in LATENESS_QUANTILES.items()}
-    rows = [(g, *[quantiles[name][g] for name in quantiles]) for g in quantiles["p50"]]
-    table = spark.createDataFrame(rows, "g string, " + ", ".join(f"{name} double" for name in quantiles))
+    rows = [(g, *values) for g, values in grouped_quantiles(known, *LATENESS_QUANTILES.values()).items()]
+    table = spark.createDataFrame(rows, "g string, " + ", ".join(f"{name} double" for name in LATENESS_QUANTILES))
     counts = delays.groupBy("g", "channel").agg(
         F.count(F.lit(1)).alias("n_applications"), F.count_if(F.col("v") < 0).alias("n_negative"),
         F.max("v").alias("max_delay"),
     )
     return counts.join(F.broadcast(table), "g", "left").select(
-        "channel", "n_applications", "n_negative", *quantiles, "max_delay"
+        "channel", "n_applications", "n_negative", *LATENESS_QUANTILES, "max_delay"
     )
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskweave.operators import borrowers as ops
-from riskweave.operators.ordering import values_at
-from riskweave.operators.quantiles import approximate_column_quantiles
+from riskweave.operators.quantiles import approximate_column_quantiles, long_format, ranked_values
 from riskweave.schema import CAPPED_COLUMNS, RAW_BORROWER_FEATURES
 from riskweave.sources.reuse import built_once
 from riskweave.sources.tables import read_borrowers, table_path
@@ -176,11 +175,12 @@ def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     a bin of their own. A share of 0 counts as 0.0001.
     """
     history, batch = load_training(spark, data_dir), load_batch(spark, data_dir)
-    known = history.agg(*[F.count(c).alias(c) for c in RAW_BORROWER_FEATURES]).first()
+    tenths = ranked_values(
+        long_format(history, RAW_BORROWER_FEATURES), lambda n: [-(-k * n // 10) - 1 for k in range(1, 10)]
+    )
     bins = []
     for feature in RAW_BORROWER_FEATURES:
-        tenths = sorted({-(-k * known[feature] // 10) - 1 for k in range(1, 10)} - {-1})
-        edges = sorted({value for value, _ in values_at(history, feature, tenths).values()}) if tenths else []
+        edges = sorted(set(tenths[feature][1].values())) if feature in tenths else []
         below = sum((F.when(F.col(feature) > edge, 1).otherwise(0) for edge in edges), F.lit(0))
         # -1 is the bin of missing values
         bins.append(F.struct(F.lit(feature).alias("feature"), F.when(F.col(feature).isNull(), -1).otherwise(below).alias("bin")))

@@ -30,3 +30,17 @@ def test_values_tied_at_the_wanted_rank(spark):
     df = spark.createDataFrame([(float(v),) for v in values], "a double")
     for q in (0.02, 0.05, 0.5, 0.95, 0.99):
         assert Q.column_quantiles(df, ["a"], q, bracket_rows=100)["a"] == pytest.approx(np.quantile(values, q), rel=1e-12)
+
+
+@pytest.mark.parametrize("bracket_rows", [Q.BRACKET_ROWS, 40])
+def test_many_ranks_of_many_groups_in_the_same_passes(spark, bracket_rows):
+    rng = np.random.default_rng(4)
+    groups = {"a": rng.normal(size=2000), "b": np.r_[np.zeros(900), rng.integers(-3, 3, 700)], "c": np.array([2.0])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "g string, v double")
+    found = Q.ranked_values(df, lambda n: [0, n // 3, n // 2, n // 2 + 1, n - 1, n], grid=20, bracket_rows=bracket_rows)
+    assert found.keys() == groups.keys()
+    for g, (n, values) in found.items():
+        assert n == len(groups[g])
+        assert values == {k: np.sort(groups[g])[k] for k in {0, n // 3, n // 2, n // 2 + 1, n - 1} if k < n}
+    both = Q.grouped_quantiles(df, 0.1, 0.9, bracket_rows=bracket_rows)
+    assert all(both[g] == pytest.approx(np.quantile(vs, [0.1, 0.9]), rel=1e-12) for g, vs in groups.items())

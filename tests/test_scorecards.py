@@ -162,3 +162,12 @@ def test_report_summary_block(spark):
     assert (r["credit_score"], r["band"], r["default_probability"], r["result"]) == (
         "767", "Excellent", "15.0 %", "LOW RISK ✓"
     )
+
+
+def test_money_prints_its_shortest_digits(spark):
+    from riskweave.functions.text import rupees
+
+    amounts = {0.0: "0", 0.0005: "0.0005", 0.00012345: "0.00012345", 0.001: "0.001", 1234.5: "1,234.5", 1e7: "10,000,000",
+               12345678.25: "12,345,678.25", 3e-10: "0.0000000003", 99999999.99: "99,999,999.99"}
+    df = spark.createDataFrame([(a,) for a in amounts], "a double")
+    assert {r.a: r.t for r in df.select("a", rupees(F.col("a")).alias("t")).collect()} == {a: "₹ " + t for a, t in amounts.items()}

@@ -24,7 +24,7 @@ from riskweave.operators.quantiles import grouped_quantiles
 from riskweave.operators.validation import failed_fields, normalize_pan as pan_columns, with_validation
 from riskweave.session import cut_lineage, source_dir
 from riskweave.sources import snapshots
-from riskweave.sources.tables import read_applications, table_path
+from riskweave.sources.tables import read_applications, read_if_written, table_path
 from riskweave.schema import APPLICATION_SCHEMA, DETAILS_TYPE
 
 
@@ -232,36 +232,39 @@ def report_records(applications: DataFrame, generated_at) -> DataFrame:
     )
 
 
-def latest_per_name(reports: DataFrame, *prefer: str) -> DataFrame:
-    """Keep the newest report per name: latest submitted_at, ties to the larger id, then by columns ``prefer``.
+def latest_per_name(reports: DataFrame) -> DataFrame:
+    """Keep the newest report per name: latest submitted_at, ties to the larger id, then to the one generated first.
 
     max_by is a partial aggregate, so a name shared by many applicants is
     reduced inside each task before the shuffle.
     """
-    order = F.struct("submitted_at", "application_id", *prefer)
+    order = F.struct("submitted_at", "application_id", -F.unix_micros("generated_at"))
     row = F.struct(*[c for c in REPORT_STORE_SCHEMA.fieldNames() if c != "report_name"])
     return reports.groupBy("report_name").agg(F.max_by(row, order).alias("r")).select(
         "report_name", "r.*"
     )
 
 
-def merge_reports(spark: SparkSession, store: str, incoming: DataFrame, snapshot: int | None = None) -> DataFrame:
-    """Upsert ``incoming`` into the report store at ``store``, keyed by report_name.
+def stored_reports(spark: SparkSession, store: str) -> DataFrame:
+    """The present report of every name in the store at ``store``; none if nothing was merged yet."""
+    return latest_per_name(read_if_written(spark, store, REPORT_STORE_SCHEMA))
 
-    A stored report is replaced only by a later submission (ties: larger
-    application_id), so merging the same input twice changes nothing and an
-    older submission that arrives late never overwrites a newer report.
-    Returns the new snapshot, read back.
+
+def merge_reports(spark: SparkSession, store: str, incoming: DataFrame) -> DataFrame:
+    """Upsert ``incoming``, one report per name, into the report store at ``store``.
+
+    The store is a Parquet table that only grows: a merge appends the reports
+    that are new or of a later submission (ties: larger application_id) than
+    the stored one, and readers take the newest of each name. So a merge
+    writes no more than what changed, merging the same input twice adds
+    nothing, and an older submission that arrives late changes nothing.
+    Returns the store's present reports.
     """
-    current = snapshots.read_latest(spark, store, REPORT_STORE_SCHEMA)
-    incoming = incoming.select(*REPORT_STORE_SCHEMA.fieldNames())
-    both = current.withColumn("stored", F.lit(1)).unionByName(incoming.withColumn("stored", F.lit(0)))
-    merged = latest_per_name(both, "stored")  # the same application again leaves its report as it is
-    if snapshot is None:
-        last = snapshots.latest_snapshot(spark, store)
-        snapshot = 0 if last is None else last + 1
-    target = snapshots.write_snapshot(merged, store, snapshot)
-    return spark.read.schema(REPORT_STORE_SCHEMA).parquet(target)
+    age = F.struct("submitted_at", "application_id")
+    known = read_if_written(spark, store, REPORT_STORE_SCHEMA).groupBy("report_name").agg(F.max(age).alias("known"))
+    newer = incoming.join(known, "report_name", "left").where(F.col("known").isNull() | (age > F.col("known")))
+    newer.select(*REPORT_STORE_SCHEMA.fieldNames()).write.mode("append").parquet(store)
+    return stored_reports(spark, store)
 
 
 def write_credit_reports(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskweave.schema import APPLICATION_SCHEMA, BORROWER_SCHEMA, MODEL_TREES_SCHEMA
+from riskweave.sources.snapshots import file_system
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -108,3 +109,9 @@ def read_model_trees(spark: SparkSession, path: str) -> DataFrame:
     """
     trees = _typed(spark.read.parquet(path), MODEL_TREES_SCHEMA)
     return trees.dropDuplicates(["tree", "node"])
+
+
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one of ``schema`` if nothing has been written there."""
+    fs, folder = file_system(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(folder) else spark.createDataFrame([], schema)

@@ -12,9 +12,9 @@ after the batch id. Spark replays a batch whose commit did not finish with
 the same id and the same rows, and a replay overwrites the same folder, so
 results are neither lost nor repeated across restarts.
 
-State grows with the number of distinct application ids (a few bytes each);
-on a cluster, use the RocksDB state store provider
-(spark.sql.streaming.stateStore.providerClass) to keep it off the heap.
+State grows with the number of distinct application ids (a few bytes each).
+It is kept in Spark's RocksDB store, on the executors' disks instead of their
+heap, and its changes go to the checkpoint.
 """
 
 from __future__ import annotations
@@ -24,15 +24,16 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from riskweave.operators.applications import evaluate
 from riskweave.plans.applications import (
     REPORT_COLUMNS,
-    REPORT_STORE_SCHEMA,
     daily_counts,
     latest_per_name,
     merge_reports,
     report_records,
+    stored_reports,
 )
 from riskweave.schema import APPLICATION_SCHEMA
 from riskweave.session import job_dir
@@ -50,6 +51,26 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(folder)
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Runs a stream over all input that has arrived, with its state in RocksDB.
+
+    The checkpoint remembers its state store, so one begun with another store
+    goes on with that.
+    """
+    spark = SparkSession.getActiveSession()
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, STATE_STORE)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:  # a started query has its own copy of the settings
+        spark.conf.set(setting, before) if before else spark.conf.unset(setting)
+    query.awaitTermination()
+
+
 def _state_dir(spark: SparkSession, name: str, source_dir: str) -> str:
     tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
     return job_dir(spark, f"{name}/{tag}")
@@ -81,13 +102,7 @@ def run_evaluation_stream(stream: DataFrame, out_dir: str) -> None:
         batch.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(quarantine)
         batch.unpersist()
 
-    query = (
-        evaluated.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_to_end(evaluated.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
 
 
 def stream_evaluate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,13 +130,7 @@ def run_daily_counts_stream(stream: DataFrame, out_dir: str) -> None:
         merged = current.join(updated.select("day"), "day", "left_anti").unionByName(updated)
         snapshots.write_snapshot(merged, store, batch_id)
 
-    query = (
-        counts.writeStream.outputMode("update").foreachBatch(sink)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out_dir}/checkpoint")
 
 
 def stream_daily_decision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,24 +146,15 @@ def run_report_stream(stream: DataFrame, out_dir: str) -> None:
     store = f"{out_dir}/reports"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        last = snapshots.latest_snapshot(spark, store)
-        if last is not None and batch_id <= last:
-            return  # already merged before a restart; a replay must not rewrite generated_at
+        # A replayed batch finds its own reports in the store and adds none.
         generated_at = dt.datetime.now(dt.timezone.utc)
-        incoming = latest_per_name(report_records(batch, generated_at))
-        merge_reports(spark, store, incoming, snapshot=batch_id)
-
-    query = (
-        stream.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        merge_reports(spark, store, latest_per_name(report_records(batch, generated_at)))
+
+    run_to_end(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
 
 
 def stream_credit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit report store maintained from the application stream."""
     out = _state_dir(spark, "stream_credit_reports", data_dir)
     run_report_stream(read_feed_stream(spark, table_path(data_dir, "loan_applications")), out)
-    return snapshots.read_latest(spark, f"{out}/reports", REPORT_STORE_SCHEMA).select(*REPORT_COLUMNS)
+    return stored_reports(spark, f"{out}/reports").select(*REPORT_COLUMNS)

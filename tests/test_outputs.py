@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskweave.plans import applications, ensemble
 from riskweave.session import source_dir
@@ -16,6 +17,24 @@ def test_a_rerun_leaves_reports_as_they_are(spark, small_dir, tmp_path):
     assert first and sorted(map(str, first)) == sorted(map(str, again))
 
 
+def test_a_merge_writes_only_what_changed(spark, small_dir, tmp_path):
+    store = f"file://{tmp_path}/reports"
+    feed = applications.load_feed(spark, small_dir)
+    reports = applications.latest_per_name(applications.report_records(feed, dt.datetime(2027, 1, 1))).cache()
+    applications.merge_reports(spark, store, reports)
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "reports").glob("*.parquet")}
+    one = reports.orderBy("report_name").limit(1)
+    day = F.expr("INTERVAL 1 DAY")
+    for later, application in ((day, 7), (-day, 8)):  # the second one arrives late
+        changed = one.withColumns({"submitted_at": F.col("submitted_at") + later, "application_id": F.lit(application).cast("long")})
+        after = applications.merge_reports(spark, store, changed)
+    assert all(f.stat().st_mtime_ns == written for f, written in files.items())
+    added = spark.read.parquet(*[str(f) for f in (tmp_path / "reports").glob("*.parquet") if f not in files])
+    assert [r.application_id for r in added.collect()] == [7]
+    assert after.count() == reports.count()
+    assert after.join(one.select("report_name"), "report_name").first().application_id == 7
+
+
 @pytest.mark.parametrize(
     "job, name, key, fmt",
     [

@@ -55,7 +55,10 @@ def test_streams_match_batch_after_restart(spark, small_dir):
     expect = daily_counts(evaluate(whole, keep=("submitted_at",)))
     assert counts.exceptAll(expect).count() == 0 and expect.exceptAll(counts).count() == 0
 
-    reports = snapshots.read_latest(spark, f"{out}/reports/reports", S.REPORT_STORE_SCHEMA)
+    state = [name for _, _, names in os.walk(f"{out}/daily/checkpoint/state") for name in names]
+    assert any(name.endswith((".zip", ".changelog")) for name in state)  # RocksDB's files
+
+    reports = S.stored_reports(spark, f"{out}/reports/reports")
     expect = latest_per_name(report_records(whole, None)).drop("generated_at")
     assert reports.drop("generated_at").exceptAll(expect).count() == 0
     assert expect.exceptAll(reports.drop("generated_at")).count() == 0

@@ -42,6 +42,9 @@ ship_by_value(__name__)
 # Refuse node tables beyond this many rows: the model is held on the driver.
 MAX_NODES = 2_000_000
 
+TABULATED_FEATURES = 6  # a leaf's table has 2^features rows
+CELLS_AT_ONCE = 4_000_000
+
 
 @dataclass
 class Node:
@@ -182,8 +185,13 @@ class TreeEnsemble:
         edge. The leaf adds v * prod_{j in S} o_j * prod_{j not in S} z_j to
         v(S), so its Shapley value for u_i is
             v * sum_{S subset of others} |S|!(d-|S|-1)!/d! * prod_S o_j * prod_rest z_j * (o_i - z_i).
-        That depends on x only through the bit pattern of the o_j, so it is
-        tabulated for all 2^d patterns once, on the driver.
+        That depends on x only through the o_j. For a path of few features it is
+        tabulated for all patterns of the o_j. For a longer one it is computed
+        for each row: the weights are integrals of y^|S| (1-y)^(d-|S|-1), which turns
+        the sum into
+            v * (o_i - z_i) * integral over y from 0 to 1 of prod_{j != i} (y o_j + (1-y) z_j),
+        and Gauss-Legendre points give the integral of such a polynomial exactly.
+        So the work grows with the square of the path's features, not with 2^d.
         """
         if self._shap_tables is not None:
             return self._shap_tables
@@ -223,36 +231,43 @@ class TreeEnsemble:
                 stack.append((nd.left, path + [(nid, True, lc / total if total else 0.5)]))
                 stack.append((nd.right, path + [(nid, False, rc / total if total else 0.5)]))
 
-        n_leaves = len(leaves)
-        depth = max((len(s) for _, s, _, _ in leaves), default=1) or 1
-        width = max((len(sf) for _, _, sf, _ in leaves), default=1) or 1
-        path_node = np.zeros((n_leaves, depth), dtype=np.int64)
-        path_left = np.zeros((n_leaves, depth), dtype=bool)
-        path_slot = np.zeros((n_leaves, depth), dtype=np.int64)
-        path_valid = np.zeros((n_leaves, depth), dtype=bool)
-        slot_feature = np.zeros((n_leaves, width, len(self.features)))
-        table = np.zeros((n_leaves, 2**width, width))
-        for li, (value, steps, slot_feats, z) in enumerate(leaves):
-            for p, (node, goes_left, slot) in enumerate(steps):
-                path_node[li, p], path_left[li, p] = node, goes_left
-                path_slot[li, p], path_valid[li, p] = slot, True
-            for s, f in enumerate(slot_feats):
-                slot_feature[li, s, f] = 1.0
-            table[li] = _leaf_table(value, np.asarray(z), width)
+        short = [leaf for leaf in leaves if len(leaf[3]) <= TABULATED_FEATURES]
+        long = [leaf for leaf in leaves if len(leaf[3]) > TABULATED_FEATURES]
+        tabulated = _path_arrays(short, len(self.features))
+        tabulated["table"] = np.array([_leaf_table(v, np.array(z), tabulated["width"]) for v, _, _, z in short])
+        integrated = _path_arrays(long, len(self.features))
+        width = integrated["width"]
+        integrated["value"] = np.array([v for v, *_ in long])
+        integrated["z"] = np.array([z + [1.0] * (width - len(z)) for *_, z in long]).reshape(-1, width)
+        points, weights = np.polynomial.legendre.leggauss(-(-width // 2))
+        integrated["points"], integrated["weights"] = (points + 1) / 2, weights / 2
         self._shap_tables = {
             "inner_feat": np.asarray(inner_feat, dtype=np.int64),
             "inner_thr": np.asarray(inner_thr, dtype=np.float64),
-            "path_node": path_node,
-            "path_left": path_left,
-            "path_slot": path_slot,
-            "path_valid": path_valid,
-            "slot_feature": slot_feature.reshape(n_leaves * width, len(self.features)),
-            "table": table,
-            "width": width,
+            "tabulated": tabulated,
+            "integrated": integrated,
         }
         return self._shap_tables
 
 
+def _path_arrays(leaves: list[tuple], n_features: int) -> dict:
+    """The path steps (node, side, feature slot) of leaves (value, steps, features, z) as padded arrays."""
+    shape = len(leaves), max((len(steps) for _, steps, _, _ in leaves), default=0)
+    width = max((len(own) for _, _, own, _ in leaves), default=1) or 1
+    node, slot = np.zeros(shape, np.int64), np.zeros(shape, np.int64)
+    left, valid = np.zeros(shape, bool), np.zeros(shape, bool)
+    slot_feature = np.zeros((len(leaves), width, n_features))
+    for leaf, (_, steps, own, _) in enumerate(leaves):
+        for p, step in enumerate(steps):
+            node[leaf, p], left[leaf, p], slot[leaf, p] = step
+            valid[leaf, p] = True
+        slot_feature[leaf, range(len(own)), own] = 1.0
+    return {
+        "node": node, "left": left, "slot": slot, "valid": valid, "width": width,
+        "slot_feature": slot_feature.reshape(-1, n_features),
+    }
+
+
 def _clean_tree(raw: dict[int, Node]) -> dict[int, Node]:
     """The part of a tree reachable from node 0, with every inner node having two children."""
     if 0 not in raw:
@@ -334,29 +349,48 @@ def _leaf_table(value: float, z: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def _tabulated_shap(part: dict, goes_left: np.ndarray) -> np.ndarray:
+    """Contributions (rows, leaves x slots), looked up by the pattern of features a row follows."""
+    n_leaves, patterns, width = part["table"].shape
+    bit = (1 << part["slot"]) * part["valid"]
+    # A path feature's bit is cleared when the row leaves the path at any of its nodes.
+    failed = np.zeros((len(goes_left), n_leaves), dtype=np.int64)
+    for p in range(bit.shape[1]):
+        failed |= (goes_left[:, part["node"][:, p]] != part["left"][:, p]) * bit[:, p]
+    start = np.arange(n_leaves) * patterns
+    return part["table"].reshape(-1, width)[start + (patterns - 1 & ~failed)].reshape(len(goes_left), -1)
+
+
+def _integrated_shap(part: dict, goes_left: np.ndarray) -> np.ndarray:
+    """The same for paths of many features, by integrating products over the other features."""
+    z = part["z"]
+    follows = np.ones((len(goes_left), *z.shape), bool)
+    leaf = np.arange(len(z))
+    for p in range(part["node"].shape[1]):
+        off = (goes_left[:, part["node"][:, p]] != part["left"][:, p]) & part["valid"][:, p]
+        follows[:, leaf, part["slot"][:, p]] &= ~off
+    total = np.zeros(follows.shape)
+    for y, weight in zip(part["points"], part["weights"]):
+        factor = y * follows + (1 - y) * z
+        others = np.ones_like(factor)
+        others[..., 1:] = np.cumprod(factor[..., :-1], axis=-1)
+        others[..., :-1] *= np.cumprod(factor[..., :0:-1], axis=-1)[..., ::-1]
+        total += weight * others
+    return (part["value"][:, None] * (follows - z) * total).reshape(len(goes_left), -1)
+
+
 def tree_shap(tables: dict, x: np.ndarray, chunk: int = 64) -> np.ndarray:
     """Shapley values (rows x features) of a NumPy feature matrix; NaN means missing."""
-    n_rows = x.shape[0]
-    n_feat = tables["slot_feature"].shape[1]
-    out = np.zeros((n_rows, n_feat))
-    width = tables["width"]
-    n_leaves = tables["table"].shape[0]
-    flat_table = tables["table"].reshape(n_leaves * 2**width, width)
-    leaf_base = (np.arange(n_leaves) * 2**width)[None, :]
-    all_bits = 2**width - 1
-    slot_bit = (1 << tables["path_slot"]) * tables["path_valid"]  # (L, depth)
-    for start in range(0, n_rows, chunk):
+    out = np.zeros((len(x), tables["tabulated"]["slot_feature"].shape[1]))
+    cells = len(tables["integrated"]["slot_feature"])
+    chunk = max(1, min(chunk, CELLS_AT_ONCE // max(1, cells)))
+    for start in range(0, len(x), chunk):
         xs = x[start : start + chunk]
         with np.errstate(invalid="ignore"):
             goes_left = xs[:, tables["inner_feat"]] <= tables["inner_thr"]  # (c, inner)
-        # A path feature's bit is cleared when the row leaves the path at any of its nodes.
-        failed = np.zeros((xs.shape[0], n_leaves), dtype=np.int64)
-        for p in range(tables["path_node"].shape[1]):
-            off_path = goes_left[:, tables["path_node"][:, p]] != tables["path_left"][:, p]
-            failed |= off_path * slot_bit[:, p]
-        pattern = all_bits & ~failed  # (c, L)
-        contrib = flat_table[leaf_base + pattern]  # (c, L, width)
-        out[start : start + chunk] = contrib.reshape(xs.shape[0], -1) @ tables["slot_feature"]
+        for name, contributions in (("tabulated", _tabulated_shap), ("integrated", _integrated_shap)):
+            if len(tables[name]["node"]):
+                out[start : start + chunk] += contributions(tables[name], goes_left) @ tables[name]["slot_feature"]
     return out
 
 

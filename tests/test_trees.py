@@ -125,6 +125,45 @@ def test_tree_shap_matches_brute_force(spark):
         assert base + phi.sum() == pytest.approx(T.ensemble_margin(arrays, x[None, :])[0], abs=1e-10)
 
 
+@pytest.mark.parametrize("tabulated", [1, 3])
+def test_paths_beyond_the_tables_match_brute_force(spark, monkeypatch, tabulated):
+    monkeypatch.setattr(T, "TABULATED_FEATURES", tabulated)
+    test_tree_shap_matches_brute_force(spark)
+
+
+def test_twenty_features_on_one_path():
+    names = tuple(f"f{i}" for i in range(20))
+    rng = np.random.default_rng(10)
+    tree, cover = {}, 1000.0
+    for i in range(20):  # each inner node has a leaf on its left and the next node on its right
+        share = rng.uniform(0.05, 0.3)
+        tree[2 * i] = T.Node(names[i], 0.0, 2 * i + 1, 2 * i + 2, None, cover)
+        tree[2 * i + 1] = T.Node(None, None, None, None, float(rng.normal()), cover * share)
+        cover *= 1 - share
+    tree[40] = T.Node(None, None, None, None, 2.5, cover)
+    ens = T.TreeEnsemble([tree], names)
+    tables = ens.shap_tables()
+    assert sum(a.nbytes for part in tables.values() if isinstance(part, dict) for a in part.values() if hasattr(a, "nbytes")) < 1e6
+
+    members = (np.arange(2**20)[:, None] >> np.arange(20)) & 1 == 1  # every set of features
+    size = members.sum(axis=1)
+    weight = np.array([math.factorial(s) * math.factorial(19 - s) / math.factorial(20) for s in range(20)] + [0.0])
+    for x in rng.normal(0.8, 1, size=(2, 20)):
+        value, reach = np.zeros(2**20), np.ones(2**20)
+        for i in range(20):
+            left = tree[2 * i + 1].cover / tree[2 * i].cover
+            goes_left = np.where(members[:, i], float(x[i] <= 0), left)
+            value += reach * goes_left * tree[2 * i + 1].value
+            reach = reach * (1 - goes_left)
+        value += reach * 2.5
+        sets = np.arange(2**20)
+        expected = [
+            (weight[size[without]] * (value[without | 1 << i] - value[without])).sum()
+            for i in range(20) for without in [sets[~members[:, i]]]
+        ]
+        assert np.allclose(T.tree_shap(tables, x[None, :])[0], expected, atol=1e-10)
+
+
 def test_stored_model_shap_adds_up(spark, small_dir):
     from riskweave.plans import ensemble, explain
 

@@ -117,14 +117,15 @@ def _single_value(low: float | None, high: float | None) -> bool:
 
 def _within(values: DataFrame, spans: dict) -> DataFrame:
     """(g, v): the rows of each span, given as (group, first rank, rows, lower bound, upper bound), under its number."""
-    spark = values.sparkSession
-    group_type = values.schema["g"].dataType.simpleString()
-    table = spark.createDataFrame(
-        [(g, i, low, high) for i, (g, _, _, low, high) in spans.items()], f"g {group_type}, i int, low double, high double"
-    )
-    above = F.col("low").isNull() | (F.col("v") > F.col("low"))
-    upto = F.col("high").isNull() | (F.col("v") <= F.col("high"))
-    return values.join(F.broadcast(table), "g").where(above & upto).select(F.col("i").alias("g"), "v")
+    number = F.lit(None).cast("int")
+    for i, (g, _, _, low, high) in spans.items():
+        inside = F.col("g") == F.lit(g)
+        if low is not None:
+            inside &= F.col("v") > low
+        if high is not None:
+            inside &= F.col("v") <= high
+        number = F.when(inside, i).otherwise(number)
+    return values.select(number.alias("g"), "v").where("g IS NOT NULL")
 
 
 def grouped_quantiles(values: DataFrame, *qs: float, **options) -> dict:

@@ -35,7 +35,7 @@ ship_by_value(__name__)
 LEAST_PAGES = 5
 BROADCAST_TOKENS = 1_000_000  # 8 bytes each
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>"""
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<svg\b[^>]*+(?<=/)>"""
     r"""|<(script|style|noscript|template|iframe|svg|textarea)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"""|</?[a-z][^>]*+>""",
@@ -56,6 +56,7 @@ BLOCKS = {
 }
 # Elements whose text is an article's own wherever it is repeated.
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dd", "dt", "td", "th", "figcaption"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # What an article's own lists, tables and titles are made of; no blocks of their own in it.
 PARTS = {"ul", "ol", "dl", "table", "thead", "tbody", "tfoot", "tr", "header", "figure"}
 # Elements that are never part of the main text. (A form may be around the whole page, so it counts as a name.)
@@ -72,6 +73,29 @@ ASIDE_NAMES = {
     "subscribe", "subscription", "signup", "login", "search", "share", "sharing", "social", "related",
     "recommended", "popup", "modal", "overlay", "skip",
 }
+# Words that go with those in names of surroundings. Other words make a name speak of the article, as in "related-work".
+NAME_PARTS = {
+    "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "card", "container", "content", "group",
+    "icons", "inner", "item", "items", "left", "link", "links", "list", "main", "more", "outer", "page", "panel",
+    "post", "posts", "primary", "right", "secondary", "section", "site", "slot", "stories", "text", "title", "top",
+    "unit", "wrap", "wrapper",
+}
+
+
+def names_surroundings(classes: str, own_id: str, tag: str, in_article: bool) -> bool:
+    """Whether an element's class, role or id name a part of the surroundings.
+
+    Ids are often made from the words of a heading, and an article has sections
+    of its own, so there a name must have no words but those of surroundings.
+    """
+    words = [set(re.findall(r"[a-z]+", name)) for name in classes.split()]
+    strict = words if in_article else []
+    if tag not in HEADINGS:
+        strict = strict + [set(re.findall(r"[a-z]+", own_id))]
+    loose = [] if in_article else words
+    return any(not ASIDE_NAMES.isdisjoint(w) for w in loose) or any(
+        not ASIDE_NAMES.isdisjoint(w) and w <= ASIDE_NAMES | NAME_PARTS for w in strict
+    )
 
 
 Text = tuple["Element", int, str, bool]  # its element, number of its block, the text, whether the template has it
@@ -129,8 +153,9 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[Element, int, str]]]
         aside, named = tag in ASIDE, False
         if tag not in ("html", "body"):  # scripts show a page that starts hidden
             aside = aside or "hidden" in has or NOT_SHOWN.search(has.get("style", "")) is not None
-            named = tag == "form" or has.get("aria-hidden", "").lower() == "true" or (
-                bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+            named = tag == "form" or has.get("aria-hidden", "").lower() == "true" or bool(names) and names_surroundings(
+                f"{has.get('class', '')} {has.get('role', '')}".lower(), has.get("id", "").lower(), tag,
+                any(x.tag in ("article", "main") for x in stack),
             )
         stack.append(Element(tag, f"{tag} {re.sub(r'[0-9]+', '0', names)}", stack[-1], aside, named))
         elements.append(stack[-1])

@@ -48,6 +48,22 @@ def test_names_and_styles_do_not_hide_the_article():
     assert extraction.main_text(short, set()) == "Hi"
 
 
+def test_names_made_from_words_of_the_article():
+    start, end = "A sentence that opens the article.", "One more sentence, which ends it."
+    for inside, text in {
+        '<h2 id="related-work">Related work</h2>': "Related work",
+        '<h2 id="comments-on-the-law">Comments on the law</h2>': "Comments on the law",
+        '<section id="search-for-meaning"><p>The search</p></section>': "The search",
+        '<section class="search-results"><p>What we found</p></section>': "What we found",
+        '<p>An icon <svg class="i"/>in a line</p>': "An icon in a line",
+        '<div class="related-posts"><p>Other posts</p></div><div id="comments"><p>Nice!</p></div>': None,
+        '<div class="share-buttons">Share</div><svg><text>drawn</text></svg>': None,
+    }.items():
+        for page in ("<article><p>{}</p>{}<p>{}</p></article>", "<main><div><p>{}</p>{}<p>{}</p></div></main>"):
+            lines = [start, *([text] if text else []), end]
+            assert extraction.main_text(page.format(start, inside, end), set()).split("\n") == lines, inside
+
+
 def test_all_parts_of_an_article_stay():
     one, two, three = (f"{word} part of the article, with some words more or less." for word in ("First", "The second", "Third"))
     for page in (

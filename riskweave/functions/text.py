@@ -20,6 +20,12 @@ def strip_space(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
+def same_name_key(col: Column) -> Column:
+    """The name in lower case, without white space at its ends and with single spaces inside; null if nothing is left."""
+    single = F.regexp_replace(strip_space(col), rf"(?U){_SPACE_CLASS}+", " ")
+    return F.nullif(F.lower(single), F.lit(""))
+
+
 def is_blank(col: Column) -> Column:
     """True when the text is null or holds only white space."""
     return col.isNull() | col.rlike(_ONLY_SPACE)

@@ -38,11 +38,33 @@ def _by_type(individual: Column, business: Column) -> Column:
     return F.when(kind == "Individual", individual).when(kind == "MSME", business)
 
 
-def scorecard_probability() -> Column:
-    """The scorecard that matches the applicant type; null for any other type."""
-    return _by_type(
-        sc.individual_risk(*map(F.col, INDIVIDUAL_ANSWERS)), sc.msme_risk(*map(F.col, MSME_ANSWERS))
+def scorecard_probability(required_loan: Column | None = None) -> Column:
+    """The scorecard that matches the applicant type; null for any other type.
+
+    ``required_loan`` takes the place of the loan that was asked for.
+    """
+
+    def answers(names: tuple[str, ...]) -> list[Column]:
+        return [F.col(n) if n != "required_loan" or required_loan is None else required_loan for n in names]
+
+    return _by_type(sc.individual_risk(*answers(INDIVIDUAL_ANSWERS)), sc.msme_risk(*answers(MSME_ANSWERS)))
+
+
+def largest_low_risk_loan(limit: int = 100_000_000) -> Column:
+    """The largest whole loan up to ``limit`` that the scorecard judges low risk; null if not even 0 is.
+
+    A larger loan never lowers the probability, so the amount is found bit by
+    bit: each bit is kept if the loan with it is still low risk.
+    """
+
+    def low_risk(loan: Column) -> Column:
+        return (loan <= limit) & (scorecard_probability(loan.cast("double")) < 0.5)
+
+    bits = F.array(*[F.lit(1 << b).cast("long") for b in reversed(range(limit.bit_length()))])
+    largest = F.aggregate(
+        bits, F.lit(0).cast("long"), lambda loan, bit: F.when(low_risk(loan + bit), loan + bit).otherwise(loan)
     )
+    return F.when(low_risk(F.lit(0)), largest)
 
 
 def scorecard_reasons() -> Column:

@@ -10,7 +10,7 @@ batch's own median and dependents with 0.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,8 +110,9 @@ def prepare_batch(
     *,
     derive_last: bool = False,
     dependents_fill: int = 0,
+    keep: Sequence[str] = ("id",),
 ) -> DataFrame:
-    """Batch rows (id + 14 features) ready to score; one row per input row.
+    """Batch rows (columns ``keep`` + 14 features) ready to score; one row per input row.
 
     By default the derived features come from the raw values (a missing input
     leaves them missing); with ``derive_last`` they are computed after
@@ -130,7 +131,7 @@ def prepare_batch(
     )
     if derive_last:
         df = add_derived(df)
-    return df.select("id", *MODEL_FEATURES)
+    return df.select(*keep, *MODEL_FEATURES)
 
 
 def income_median(batch: DataFrame, caps: Mapping[str, float], *, exact: bool = True) -> float | None:

@@ -247,3 +247,41 @@ SELECT application_id, pan_clean, count(*) OVER recent AS n_recent, sum(required
 FROM (SELECT *, epoch_us(submitted_at) AS us FROM ({VALIDATED_APPLICATIONS_SQL}) WHERE reject_reason IS NULL)
 WINDOW recent AS (PARTITION BY pan_clean ORDER BY us RANGE BETWEEN 2592000000000 PRECEDING AND CURRENT ROW)
 """
+
+_NAME_KEY = f"""nullif(lower(regexp_replace(regexp_replace(name, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g')), '')"""
+
+PAN_CORRECTIONS_SQL = f"""
+WITH feed AS (
+  SELECT n.*, {_NAME_KEY} AS name_key FROM ({NORMALIZED_PANS_SQL}) n JOIN ({DISTINCT_APPLICATIONS_SQL}) USING (application_id)
+),
+typed AS (SELECT DISTINCT name_key, pan_clean AS t FROM feed WHERE NOT pan_valid),
+known AS (SELECT DISTINCT name_key, pan_clean AS p FROM feed WHERE pan_valid),
+found AS (
+  SELECT name_key, t, count(*) AS n, min(p) AS p FROM typed JOIN known USING (name_key)
+  WHERE CASE length(t)
+    WHEN 10 THEN len(list_filter(range(1, 11), lambda i: substr(t, i, 1) <> substr(p, i, 1))) = 1
+    WHEN 9 THEN list_contains(list_transform(range(10), lambda i: substr(p, 1, i) || substr(p, i + 2)), t)
+    WHEN 11 THEN list_contains(list_transform(range(11), lambda i: substr(t, 1, i) || substr(t, i + 2)), p)
+    ELSE false END
+  GROUP BY ALL
+)
+SELECT application_id, pan_clean AS typed_pan, coalesce(n, 0) AS n_candidates, CASE WHEN n = 1 THEN p END AS suggested_pan
+FROM feed LEFT JOIN found ON feed.name_key = found.name_key AND feed.pan_clean = found.t WHERE NOT pan_valid
+"""
+
+# The answer can only lie beside a loan at which the scorecard's ratio passes a limit.
+COUNTER_OFFERS_SQL = f"""
+WITH refused AS (SELECT * FROM ({SCORED_APPLICATIONS_SQL}) WHERE decision = 'High Risk'),
+tries AS (
+  SELECT f.* REPLACE (application_id * 100 + 10 * step + shift AS application_id,
+    greatest(floor(ratio * (CASE applicant_type WHEN 'MSME' THEN monthly_revenue ELSE monthly_income END + 1)) + shift - 3, 0) AS required_loan)
+  FROM (SELECT DISTINCT ON (application_id) * FROM loan_applications SEMI JOIN refused USING (application_id)) f,
+    (VALUES (0, 0), (1, 2), (2, 5), (3, 6), (4, 10), (5, 12)) AS limits(step, ratio), range(7) AS shifts(shift)
+),
+best AS (
+  SELECT application_id // 100 AS application_id, CAST(max(required_loan) AS BIGINT) AS largest_loan,
+    max_by(probability, required_loan) AS offer_probability
+  FROM ({SCORED_APPLICATIONS_SQL.replace("FROM loan_applications", "FROM tries")}) WHERE probability < 0.5 GROUP BY 1
+)
+SELECT application_id, required_loan, largest_loan, offer_probability FROM refused LEFT JOIN best USING (application_id)
+"""

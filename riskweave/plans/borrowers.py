@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskweave.operators import borrowers as ops
-from riskweave.operators.quantiles import approximate_column_quantiles, long_format, ranked_values
+from riskweave.operators.binning import MISSING_BIN, bin_pairs, tenth_edges
+from riskweave.operators.quantiles import approximate_column_quantiles
 from riskweave.schema import CAPPED_COLUMNS, RAW_BORROWER_FEATURES
 from riskweave.sources.reuse import built_once
 from riskweave.sources.tables import read_borrowers, table_path
@@ -175,24 +176,16 @@ def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     a bin of their own. A share of 0 counts as 0.0001.
     """
     history, batch = load_training(spark, data_dir), load_batch(spark, data_dir)
-    tenths = ranked_values(
-        long_format(history, RAW_BORROWER_FEATURES), lambda n: [-(-k * n // 10) - 1 for k in range(1, 10)]
-    )
-    bins = []
-    for feature in RAW_BORROWER_FEATURES:
-        edges = sorted(set(tenths[feature][1].values())) if feature in tenths else []
-        below = sum((F.when(F.col(feature) > edge, 1).otherwise(0) for edge in edges), F.lit(0))
-        # -1 is the bin of missing values
-        bins.append(F.struct(F.lit(feature).alias("feature"), F.when(F.col(feature).isNull(), -1).otherwise(below).alias("bin")))
+    bins = bin_pairs(tenth_edges(history, RAW_BORROWER_FEATURES))
 
     def counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.inline(F.array(*bins))).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias(name))
+        return rows.select(F.inline(bins)).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias(name))
 
     both = counts(history, "a").join(counts(batch, "b"), ["feature", "bin"], "full").fillna(0)
     whole = Window.partitionBy("feature")  # at most eleven bins
     shares = both.select("feature", "bin", *[F.try_divide(c, F.sum(c).over(whole)).alias(c) for c in ("a", "b")])
     a, b = (F.when(F.col(c) > 0, F.col(c)).otherwise(0.0001) for c in ("a", "b"))
-    missing = F.col("bin") == -1
+    missing = F.col("bin") == MISSING_BIN
     return shares.groupBy("feature").agg(
         F.sum((b - a) * F.ln(b / a)).alias("psi"),
         F.sum(F.when(missing, F.col("a")).otherwise(0.0)).alias("missing_train"),

@@ -202,3 +202,14 @@ FROM (
 """
 
 BATCH_DRIFT_SQL = "\nUNION ALL ".join(_DRIFT_OF_FEATURE_SQL.format(f=f) for f in RAW_BORROWER_FEATURES)
+
+AGE_FAIRNESS_SQL = f"""
+WITH scored AS (SELECT s.*, age FROM ({ENSEMBLE_PREDICTIONS_SQL}) s JOIN ({PREPARED_BORROWERS_SQL}) USING (id)),
+grouped AS (
+  SELECT age_group, count(id) AS n_rows, avg(label) AS delinquency_rate, avg(prediction) AS flagged_rate,
+    avg(prediction) FILTER (label = 0) AS false_positive_rate, avg(prediction) FILTER (label = 1) AS true_positive_rate
+  FROM (VALUES ('under 25', 0, 24), ('25 to 55', 25, 55), ('over 55', 56, 1000)) AS g(age_group, youngest, oldest)
+  LEFT JOIN scored ON age BETWEEN youngest AND oldest GROUP BY age_group
+)
+SELECT *, (1 - flagged_rate) / nullif(max(1 - flagged_rate) OVER (), 0) AS acceptance_ratio FROM grouped
+"""

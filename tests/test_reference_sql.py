@@ -13,6 +13,8 @@ from riskweave.plans import applications_sql as ASQL
 from riskweave.plans import borrowers as B
 from riskweave.plans import borrowers_sql as BSQL
 from riskweave.plans import ensemble as E
+from riskweave.plans import model_review as MR
+from riskweave.plans import recovery as R
 from riskweave.plans import training as TR
 
 CASES = {
@@ -32,6 +34,9 @@ CASES = {
     "repeat_applicant_drift": (A.repeat_applicant_drift, ASQL.REPEAT_APPLICANT_DRIFT_SQL, ["pan_clean"]),
     "late_arrival_profile": (A.late_arrival_profile, ASQL.LATE_ARRIVALS_SQL, ["channel"]),
     "loan_stacking_exposure": (A.loan_stacking_exposure, ASQL.LOAN_STACKING_SQL, ["application_id"]),
+    "counter_offers": (R.counter_offers, ASQL.COUNTER_OFFERS_SQL, ["application_id"]),
+    "suggest_pan_corrections": (R.suggest_pan_corrections, ASQL.PAN_CORRECTIONS_SQL, ["application_id"]),
+    "age_fairness_audit": (MR.age_fairness_audit, BSQL.AGE_FAIRNESS_SQL, ["age_group"]),
     "score_gains_table": (E.score_gains_table, BSQL.SCORE_GAINS_SQL, ["tenth"]),
     "batch_drift_report": (B.batch_drift_report, BSQL.BATCH_DRIFT_SQL, ["feature"]),
     "training_caps": (B.training_caps, BSQL.TRAINING_CAPS_SQL, ["column_name"]),

@@ -15,6 +15,7 @@ from riskweave.sources import table_path
 ship_by_value(__name__)
 
 ROWS_AT_ONCE = 1_000
+HEAVY_KEYS = 1_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +39,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_spread(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, which has one row per ``key`` and in ``count`` how many rows bear it.
+
+    Keys that more than a thousandth of all rows bear are fewer than a
+    thousand; every task gets their part of the table, so their rows stay where
+    they are. Only the other rows are shuffled. Both inputs are read twice.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    heavy = F.col(count) > total / HEAVY_KEYS
+    few = F.broadcast(table.where(heavy).drop(count))
+    others = rows.join(few, key, "left_anti").join(table.where(~heavy).drop(count), key)
+    return rows.join(few, key).unionByName(others)
+
+
 def held_out(key: str) -> F.Column:
     """True for the fifth of all keys that no classifier learns from."""
     return F.crc32(F.col(key).cast("string")) % 5 == 0

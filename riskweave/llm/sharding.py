@@ -4,8 +4,8 @@ Karmarkar-Karp differencing: every group starts as a partial partition with
 itself in one part and nothing in the others. The two partial partitions with
 the largest spread between their parts are combined, the largest part of one
 with the smallest of the other, until one is left. Combining in any order
-gives a partition, so tasks first difference their own groups, and their
-results are differenced in turn.
+gives a partition, so tasks first difference their own groups, then a task
+differences the results of up to a thousand others, until one is left.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskweave.llm.common import cut_lineage
+from riskweave.llm.common import cut_lineage, join_spread
 from riskweave.operators.kernels import ship_by_value
 
 ship_by_value(__name__)
 
 GROUPS_PER_BUCKET = 50_000
+BUCKETS_AT_ONCE = 1_000
 ROWS_PER_CELL = 1_000_000
 
 
@@ -59,12 +60,39 @@ def difference(sizes: np.ndarray) -> np.ndarray:
     return part.reshape(n, k)
 
 
+def shard_of_buckets(parts: DataFrame, buckets: int, shards: int, at_once: int = BUCKETS_AT_ONCE) -> DataFrame:
+    """(bucket, part, shard) from (bucket, part, size) of ``buckets`` partial partitions numbered from 0.
+
+    Each pass joins up to ``at_once`` partial partitions in a task, so their
+    number falls to one within a few passes, however many there are.
+    """
+
+    def combine(rows: pd.DataFrame) -> pd.DataFrame:
+        sizes = rows.pivot(index="joined", columns="shard", values="size").reindex(columns=range(shards)).fillna(0)
+        return pd.DataFrame({
+            "joined": np.repeat(sizes.index.to_numpy(), shards), "shard": np.tile(np.arange(shards), len(sizes)),
+            "into": difference(sizes.to_numpy(np.int64)).ravel(),
+        })
+
+    placed = parts.select("bucket", "part", "size", F.col("bucket").alias("joined"), F.col("part").alias("shard"))
+    while buckets > 1:
+        above = F.floor(F.col("joined") / at_once)
+        moves = (
+            placed.groupBy("joined", "shard").agg(F.sum("size").alias("size"))
+            .groupBy(above.alias("above")).applyInPandas(combine, "joined long, shard long, into long")
+        )
+        placed = cut_lineage(placed.join(moves, ["joined", "shard"]).select(
+            "bucket", "part", "size", above.alias("joined"), F.col("into").alias("shard")
+        ))
+        buckets = math.ceil(buckets / at_once)
+    return placed.select("bucket", "part", "shard")
+
+
 def shard_of_groups(groups: DataFrame, shards: int) -> DataFrame:
-    """(group, shard) from (group, size), with the shards' total sizes as even as differencing makes them."""
+    """(group, n, shard) from (group, n, size), with the shards' total sizes as even as differencing makes them."""
     spark = groups.sparkSession
-    n = groups.count()
     # Enough buckets to occupy every task, and more where a bucket would grow too large for one.
-    buckets = max(math.ceil(n / GROUPS_PER_BUCKET), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(math.ceil(groups.count() / GROUPS_PER_BUCKET), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def deal(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("group", ignore_index=True)
@@ -73,20 +101,12 @@ def shard_of_groups(groups: DataFrame, shards: int) -> DataFrame:
         return rows.assign(part=difference(portions)[:, 0])
 
     dealt = cut_lineage(
-        groups.withColumn("bucket", F.pmod(F.xxhash64("group"), F.lit(buckets)))
+        groups.select("group", "n", "size", F.pmod(F.xxhash64("group"), F.lit(buckets)).alias("bucket"))
         .groupBy("bucket")
-        .applyInPandas(deal, "group binary, size long, bucket long, part long")
-    )
-    totals = dealt.groupBy("bucket", "part").agg(F.sum("size").alias("size")).toPandas()  # shards rows a bucket
-    if totals.empty:
-        return dealt.select("group", F.col("part").alias("shard"))
-    table = totals.pivot(index="bucket", columns="part", values="size").reindex(columns=range(shards)).fillna(0)
-    shard = difference(table.to_numpy(np.int64))
-    places = pd.DataFrame(
-        {"bucket": np.repeat(table.index.to_numpy(), shards), "part": np.tile(np.arange(shards), len(table)),
-         "shard": shard.ravel()}
+        .applyInPandas(deal, "group binary, n long, size long, bucket long, part long")
     )
-    return dealt.join(spark.createDataFrame(places), ["bucket", "part"]).select("group", "shard")
+    parts = cut_lineage(dealt.groupBy("bucket", "part").agg(F.sum("size").alias("size")))  # shards rows a bucket
+    return dealt.join(shard_of_buckets(parts, buckets, shards), ["bucket", "part"]).select("group", "n", "shard")
 
 
 def with_slots(rows: DataFrame, key: str, shard: str = "shard") -> DataFrame:
@@ -127,8 +147,8 @@ def shard_documents(
             F.crc32(body).alias("text_crc32"), F.unhex(F.sha2(body, 256)).alias("group"),
         )
     )
-    groups = rows.groupBy("group").agg(F.sum("size").alias("size"))
-    placed = cut_lineage(rows.join(shard_of_groups(groups, shards), "group").drop("group"))
+    groups = cut_lineage(rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")))
+    placed = cut_lineage(join_spread(rows, cut_lineage(shard_of_groups(groups, shards)), "group", "n").drop("group"))
     return with_slots(placed, "key").select(
         F.col("key").alias(key), "size", "text_crc32", F.col("shard").cast("int").alias("shard"), "slot"
     )

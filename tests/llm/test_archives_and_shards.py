@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from riskweave.llm import archives, sharding
+from riskweave.llm.common import join_spread
 
 
 def test_archives_round_trip(spark, tmp_path):
@@ -76,3 +77,35 @@ def test_shards(spark):
     assert sharding.shard_documents(df.limit(0), 6).count() == 0
     one = sharding.shard_documents(df.where(F.col("text") == "same text"), 6)
     assert one.select("shard").distinct().count() == 1
+
+
+def test_buckets_are_joined_in_several_passes(spark):
+    rng = np.random.default_rng(7)
+    sizes = {(bucket, part): int(rng.integers(1, 5_000)) for bucket in range(23) if bucket != 4 for part in range(5)}
+    del sizes[2, 3]  # a bucket may lack a part
+    parts = spark.createDataFrame([(*place, size) for place, size in sizes.items()], "bucket long, part long, size long")
+    got = {(r.bucket, r.part): r.shard for r in sharding.shard_of_buckets(parts, 23, 5, at_once=3).collect()}
+    assert got.keys() == sizes.keys()
+    for bucket in range(23):
+        own = [shard for (b, _), shard in got.items() if b == bucket]
+        assert len(set(own)) == len(own)
+    totals = [sum(size for place, size in sizes.items() if got[place] == shard) for shard in range(5)]
+    assert max(totals) - min(totals) < 1_000
+
+
+def test_four_groups_are_dealt_as_well_as_possible(spark):
+    rng = np.random.default_rng(8)
+    for _ in range(20):
+        sizes = np.zeros((4, 2), np.int64)
+        sizes[:, 0] = rng.integers(1, 100, 4)
+        part = sharding.difference(sizes)[:, 0]
+        spreads = [abs(sum(s if mask >> i & 1 else -s for i, s in enumerate(sizes[:, 0].tolist()))) for mask in range(16)]
+        assert abs(int(sizes[part == 0, 0].sum() - sizes[part == 1, 0].sum())) == min(spreads)
+
+
+def test_heavy_keys_are_joined_like_others(spark):
+    keys = [1] * 5_000 + list(range(2, 3_000)) + [None, None, 9_999]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, i long")
+    table = rows.where("k < 9999").groupBy("k").agg(F.count("i").alias("n")).withColumn("twice", F.col("k") * 2)
+    got = {r.i: r.twice for r in join_spread(rows, table, "k", "n").collect()}
+    assert got == {i: 2 * k for i, k in enumerate(keys) if k and k < 9_999}

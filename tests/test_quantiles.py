@@ -44,3 +44,13 @@ def test_many_ranks_of_many_groups_in_the_same_passes(spark, bracket_rows):
         assert values == {k: np.sort(groups[g])[k] for k in {0, n // 3, n // 2, n // 2 + 1, n - 1} if k < n}
     both = Q.grouped_quantiles(df, 0.1, 0.9, bracket_rows=bracket_rows)
     assert all(both[g] == pytest.approx(np.quantile(vs, [0.1, 0.9]), rel=1e-12) for g, vs in groups.items())
+
+
+def test_many_spans_need_no_longer_plan_than_one(spark, capsys):
+    values = spark.range(1000).selectExpr("'a' AS g", "CAST(id AS double) AS v")
+    spans = {i: ("a", 0, 0, float(2 * i), float(2 * i + 1)) for i in range(400)}
+    found = Q._within(values, spans)
+    assert {(r.g, r.v) for r in found.collect()} == {(i, 2.0 * i + 1) for i in range(400)}
+    capsys.readouterr()
+    found.explain()
+    assert len(capsys.readouterr().out) < 2000

@@ -174,3 +174,23 @@ def test_stored_model_shap_adds_up(spark, small_dir):
     base = ensemble.shap_base_value(spark, small_dir).first()["base_value"]
     for r in scored.collect():
         assert base + sum(r["shap"]) == pytest.approx(r["margin"], abs=1e-9)
+
+
+def test_parts_of_a_tree_are_looked_up_at_once():
+    rng = np.random.default_rng(12)
+    inner = {i: T.Node(f"f{rng.integers(5)}", float(rng.normal()), 2 * i + 1, 2 * i + 2, None, 1.0) for i in range(15)}
+    leaves = {i: T.Node(None, None, None, None, float(rng.normal()), float(rng.integers(1, 9))) for i in range(15, 31)}
+    tree = inner | leaves
+    for i in reversed(range(15)):
+        tree[i].cover = tree[2 * i + 1].cover + tree[2 * i + 2].cover
+    ensemble = T.TreeEnsemble([tree], tuple(f"f{i}" for i in range(5)))
+    x = rng.normal(size=(50, 5))
+    margins = T.ensemble_margin(ensemble.node_arrays(), x)
+    for row, margin in zip(x, margins):
+        node = 0
+        while node < 15:
+            node = tree[node].left if row[int(tree[node].feature[1])] <= tree[node].threshold else tree[node].right
+        assert margin == tree[node].value
+    tables = ensemble.shap_tables()
+    assert len(tables["part_tables"]) == 2  # for 16 leaves
+    assert np.allclose(T.tree_shap(tables, x).sum(axis=1) + ensemble.expected_value(), margins)

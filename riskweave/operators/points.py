@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.operators.binning import bin_of, bin_pairs, tenth_edges
+from riskweave.operators.binning import MISSING_BIN, bin_of, bin_pairs, tenth_edges
 from riskweave.operators.models import fit_logistic_regression
 from riskweave.session import cut_lineage
 
@@ -55,11 +55,14 @@ def fit_points(history: DataFrame, features: Sequence[str], label: str = "label"
 
 
 def _value_of_bin(place: Column, values: Mapping[int, float]) -> Column:
-    """The value of a row's bin; 0 for a bin that had no rows."""
-    expr = F.when(F.lit(False), F.lit(0.0))
-    for b, value in values.items():
-        expr = expr.when(place == b, F.lit(float(value)))
-    return expr.otherwise(F.lit(0.0))
+    """The value of a row's bin; 0 for a bin that had no rows.
+
+    One lookup, so that the bin is worked out once for each row.
+    """
+    if not values:
+        return F.lit(0.0)
+    table = F.array(*[F.lit(float(values.get(b, 0.0))) for b in range(MISSING_BIN, max(values) + 1)])
+    return F.coalesce(F.get(table, place - MISSING_BIN), F.lit(0.0))
 
 
 def points_total(card: DataFrame) -> Column:

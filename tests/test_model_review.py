@@ -3,7 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from riskweave.operators import points
+from riskweave.operators.binning import bin_of
 from riskweave.operators.boosting import Boosting
 from riskweave.operators.calibration import apply_curve, fit_curve
 from riskweave.operators.metrics import auc_difference
@@ -124,3 +127,10 @@ def test_the_better_model_is_published(spark, small_dir, monkeypatch):
         assert got.auc["trained"] - got.auc["stored"] == pytest.approx(got.difference["trained"])
         published, _ = training.load_model_store(spark, model_review.published_model_dir(spark, small_dir))
         assert len(published.trees) == (6 if winner == "trained" else 300)
+
+
+def test_a_scorecard_works_out_each_bin_once(spark):
+    value = points._value_of_bin(bin_of(F.col("age"), [20.0, 30.0, 40.0]), {-1: 0.5, 0: 1.0, 3: 2.0})
+    assert str(value).count("40.0") == 1
+    ages = spark.createDataFrame([(None,), (20.0,), (25.0,), (41.0,)], "age double")
+    assert [r[0] for r in ages.select(value).collect()] == [0.5, 1.0, 0.0, 2.0]

@@ -9,33 +9,13 @@ PAN_LENGTH = 10
 SALTS = 16
 
 
-def _without(text: Column, length: int, mark: str = "") -> Column:
-    """All texts with one of the first ``length`` characters replaced by ``mark``."""
-    return F.array(*[F.concat(F.substring(text, 1, i), F.lit(mark), F.substring(text, i + 2, length)) for i in range(length)])
+def intact_halves(text: Column) -> Column:
+    """The first and the last five characters, marked as such.
 
-
-def _marked(keys: Column, length: Column) -> Column:
-    """The keys with the typed length in front, so that texts of different lengths never meet."""
-    return F.transform(keys, lambda key: F.concat(length.cast("string"), F.lit(":"), key))
-
-
-def _typed_keys(typed: Column) -> Column:
-    """What a mistyped PAN looks like when one character is taken as wrong, missing or added."""
-    length = F.length(typed)
-    keys = (
-        F.when(length == PAN_LENGTH, _without(typed, PAN_LENGTH, "_"))
-        .when(length == PAN_LENGTH - 1, F.array(typed))
-        .when(length == PAN_LENGTH + 1, _without(typed, PAN_LENGTH + 1))
-    )
-    return F.array_distinct(_marked(keys, length))
-
-
-def _pan_keys(pan: Column) -> Column:
-    """The keys of every text that is one character away from a valid PAN."""
-    by_length = {
-        PAN_LENGTH: _without(pan, PAN_LENGTH, "_"), PAN_LENGTH - 1: _without(pan, PAN_LENGTH), PAN_LENGTH + 1: F.array(pan),
-    }
-    return F.array_distinct(F.concat(*[_marked(keys, F.lit(length)) for length, keys in by_length.items()]))
+    Of a valid PAN with one character replaced, missing or added, one of both is intact.
+    """
+    half = PAN_LENGTH // 2
+    return F.array(F.concat(F.lit("<"), F.left(text, F.lit(half))), F.concat(F.lit(">"), F.right(text, F.lit(half))))
 
 
 def suggest_corrections(mistyped: DataFrame, known: DataFrame) -> DataFrame:
@@ -46,15 +26,16 @@ def suggest_corrections(mistyped: DataFrame, known: DataFrame) -> DataFrame:
     and differs by one character. It is suggested if it is the only one. Rows
     without a name or a typed PAN have no candidates.
 
-    Both sides meet on the name and the PAN with one character left open, so
-    a name that very many people bear is not compared pair by pair.
+    Both sides meet on the name and an intact half of the PAN, so a name that
+    very many people bear is not compared pair by pair.
     """
-    name = F.sha2("name_key", 256).alias("name")  # names may be thousands of characters long
-    typed = mistyped.where("name_key IS NOT NULL AND typed_pan IS NOT NULL").select(name, "typed_pan").distinct()
+    name = F.unhex(F.sha2("name_key", 256)).alias("name")  # names may be thousands of characters long
+    near = F.length("typed_pan").between(PAN_LENGTH - 1, PAN_LENGTH + 1)
+    typed = mistyped.where(F.col("name_key").isNotNull() & near).select(name, "typed_pan").distinct()
     pans = known.where("name_key IS NOT NULL").select(name, "pan").distinct()
-    pairs = typed.withColumn("key", F.explode(_typed_keys(F.col("typed_pan")))).join(
-        pans.withColumn("key", F.explode(_pan_keys(F.col("pan")))), ["name", "key"]
-    )
+    pairs = typed.withColumn("half", F.explode(intact_halves(F.col("typed_pan")))).join(
+        pans.withColumn("half", F.explode(intact_halves(F.col("pan")))), ["name", "half"]
+    ).where(F.levenshtein("typed_pan", "pan") == 1)
     found = pairs.groupBy("name", "typed_pan").agg(F.count_distinct("pan").alias("n"), F.min("pan").alias("pan"))
     # Applications that repeat one name and typing error are spread over several tasks.
     salted = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import same_name_key
-from riskweave.operators.pan_corrections import suggest_corrections
+from riskweave.operators.pan_corrections import intact_halves, suggest_corrections
 
 
 def one_apart(a: str, b: str) -> bool:
@@ -43,3 +43,11 @@ def test_names_that_count_as_the_same(spark):
     names = ["Asha  Rao", " asha\trao ", "ASHA RAO", " ", None]
     rows = spark.createDataFrame([(n,) for n in names], "name string").select(same_name_key(F.col("name")).alias("key"))
     assert [r.key for r in rows.collect()] == ["asha rao"] * 3 + [None] * 2
+
+
+def test_mistyped_pans_keep_one_of_two_halves(spark):
+    pan = "ABCDE1234F"  # made up, as are its misspellings
+    typed = [pan[:i] + new + pan[i + cut:] for i in range(11) for new, cut in (("_", 0), ("_", 1), ("", 1)) if i + cut <= 10]
+    rows = spark.createDataFrame([(t,) for t in (pan, *typed)], "pan string").select(intact_halves(F.col("pan")).alias("halves"))
+    own, *others = (set(r.halves) for r in rows.collect())
+    assert len(own) == 2 and all(own & other for other in others)

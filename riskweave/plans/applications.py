@@ -232,6 +232,20 @@ def report_records(applications: DataFrame, generated_at) -> DataFrame:
     )
 
 
+def latest_reports(applications: DataFrame, generated_at) -> DataFrame:
+    """The report record of each name's latest accepted application (ties: larger application_id).
+
+    Applications are chosen before their reports are written out, which are several times as large.
+    """
+    accepted = with_validation(applications).where("accepted")
+    answers = F.struct(*[c for c in applications.columns if c not in ("channel", "received_at")])
+    latest = accepted.groupBy(ops.report_name()).agg(
+        F.max_by(answers, F.struct("submitted_at", "application_id")).alias("latest")
+    )
+    # Stored, as planning takes 20 s if a merge has to see through the choice and the report's texts at once.
+    return report_records(cut_lineage(latest.select("latest.*")), generated_at)
+
+
 def latest_per_name(reports: DataFrame) -> DataFrame:
     """Keep the newest report per name: latest submitted_at, ties to the larger id, then to the one generated first.
 
@@ -274,7 +288,7 @@ def write_credit_reports(
     feed = load_feed(spark, data_dir)
     stamp = as_of or _as_of_default(feed)
     store = store or source_dir(spark, "credit_reports", data_dir)
-    merged = merge_reports(spark, store, latest_per_name(report_records(feed, stamp)))
+    merged = merge_reports(spark, store, latest_reports(feed, stamp))
     return merged.select(*REPORT_COLUMNS)
 
 

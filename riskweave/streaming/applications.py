@@ -30,9 +30,8 @@ from riskweave.operators.applications import evaluate
 from riskweave.plans.applications import (
     REPORT_COLUMNS,
     daily_counts,
-    latest_per_name,
+    latest_reports,
     merge_reports,
-    report_records,
     stored_reports,
 )
 from riskweave.schema import APPLICATION_SCHEMA
@@ -148,7 +147,7 @@ def run_report_stream(stream: DataFrame, out_dir: str) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch finds its own reports in the store and adds none.
         generated_at = dt.datetime.now(dt.timezone.utc)
-        merge_reports(spark, store, latest_per_name(report_records(batch, generated_at)))
+        merge_reports(spark, store, latest_reports(batch, generated_at))
 
     run_to_end(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
 

@@ -17,6 +17,14 @@ def test_a_rerun_leaves_reports_as_they_are(spark, small_dir, tmp_path):
     assert first and sorted(map(str, first)) == sorted(map(str, again))
 
 
+def test_reports_are_those_of_the_latest_applications(spark, small_dir):
+    feed = applications.load_feed(spark, small_dir)
+    day = dt.datetime(2027, 1, 1)
+    expect = applications.latest_per_name(applications.report_records(feed, day))
+    got = applications.latest_reports(feed, day).select(*expect.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expect.collect()))
+
+
 def test_a_merge_writes_only_what_changed(spark, small_dir, tmp_path):
     store = f"file://{tmp_path}/reports"
     feed = applications.load_feed(spark, small_dir)
